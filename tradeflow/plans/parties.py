@@ -149,15 +149,17 @@ def unmatched_imports(imports: DataFrame, party: DataFrame) -> DataFrame:
     fallback_masters = (
         childless_masters(imports).where(F.col(MASTER).isNotNull()).join(party_masters, MASTER, "left_semi")
     )
-    return li.join(party_bills, [MASTER, HOUSE], "left_anti").join(
-        fallback_masters, MASTER, "left_anti"
+    return (
+        li.join(party_bills, [MASTER, HOUSE], "left_anti")
+        .join(fallback_masters, MASTER, "left_anti")
+        .select(*li.columns)
     )
 
 
 def orphan_parties(imports: DataFrame, party: DataFrame) -> DataFrame:
     """Party rows whose master is NULL or appears in no imports row."""
     masters = imports.where(F.col(MASTER).isNotNull()).select(MASTER).distinct()
-    return party.join(masters, MASTER, "left_anti")
+    return party.join(masters, MASTER, "left_anti").select(*party.columns)
 
 
 def filing_versions(imports: DataFrame) -> DataFrame:
