@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import exposure, parties
+from .plans import exposure, keywords, parties
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,19 @@ JOBS: dict[str, Job] = {
     "exposure_by_event": exposure.exposure_by_event_job,
     "exposure_by_port": exposure.exposure_by_port_job,
     "exposed_consignees": exposure.exposed_consignees_job,
+    "import_tokens": keywords.import_tokens_job,
+    "supplier_tokens": keywords.supplier_tokens_job,
+    "supplier_columns_renamed": keywords.supplier_columns_renamed_job,
+    "import_keywords_reload": keywords.import_keywords_reload_job,
+    "supplier_keywords_reload": keywords.supplier_keywords_reload_job,
+    "import_keywords_indexed": keywords.import_keywords_indexed_job,
+    "supplier_keywords_indexed": keywords.supplier_keywords_indexed_job,
+    "import_keyword_counts": keywords.import_keyword_counts_job,
+    "supplier_keyword_counts": keywords.supplier_keyword_counts_job,
+    "catalog_overlap": keywords.catalog_overlap_job,
+    "approx_top_keywords": keywords.approx_top_keywords_job,
+    "supplier_search": keywords.supplier_search_job,
+    "alternative_suppliers": keywords.alternative_suppliers_job,
 }
 
 

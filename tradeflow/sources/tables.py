@@ -7,6 +7,8 @@ that gains a column keeps working.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -172,13 +174,23 @@ def require_columns(df: DataFrame, columns, what: str) -> DataFrame:
     return df
 
 
+def snake_case(name: str) -> str:
+    """Lower snake case: ``"Company Number of Employees"`` gives
+    ``company_number_of_employees``."""
+    return re.sub(r"\s+", "_", name.strip()).lower()
+
+
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw source: its required columns, in their declared order.
 
-    Fails when a required column is missing; extra columns are left out, so
-    the scan reads only what jobs use.
+    Column names are taken in lower snake case, so a catalog exported with
+    display names (``"Product Headline"``) reads the same. Fails when a
+    required column is missing; extra columns are left out, so the scan reads
+    only what jobs use.
     """
     df = spark.read.parquet(source_path(source_dir, name))
+    if any(snake_case(c) != c for c in df.columns):
+        df = df.toDF(*[snake_case(c) for c in df.columns])
     required = REQUIRED_COLUMNS.get(name)
     if not required:
         return df
