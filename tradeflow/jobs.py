@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import exposure, keywords, parties
+from .plans import analytics, exposure, keywords, metrics, parties
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -51,6 +51,23 @@ JOBS: dict[str, Job] = {
     "approx_top_keywords": keywords.approx_top_keywords_job,
     "supplier_search": keywords.supplier_search_job,
     "alternative_suppliers": keywords.alternative_suppliers_job,
+    "price_per_unit": metrics.price_per_unit_job,
+    "weight_in_pounds": metrics.weight_in_pounds_job,
+    "sql_functions": metrics.sql_functions_job,
+    "shipment_metrics_refresh": metrics.shipment_metrics_refresh_job,
+    "shipment_metrics_upsert": metrics.shipment_metrics_upsert_job,
+    "shipment_metrics_merge_as_written": metrics.shipment_metrics_merge_as_written_job,
+    "metrics_preview": metrics.metrics_preview_job,
+    "value_by_port_month": analytics.value_by_port_month_job,
+    "top_shippers_by_weight": analytics.top_shippers_by_weight_job,
+    "shipper_consignee_lanes": analytics.shipper_consignee_lanes_job,
+    "unit_price_by_unit": analytics.unit_price_by_unit_job,
+    "arrival_delay_by_port": analytics.arrival_delay_by_port_job,
+    "vessel_voyage_bills": analytics.vessel_voyage_bills_job,
+    "monthly_lading_trend": analytics.monthly_lading_trend_job,
+    "approx_distinct_shippers_by_port": analytics.approx_distinct_shippers_by_port_job,
+    "approx_unit_price_quantiles": analytics.approx_unit_price_quantiles_job,
+    "party_entity_groups": analytics.party_entity_groups_job,
 }
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _null_safe_match(df: DataFrame, other: DataFrame, pairs) -> Column:
+def null_safe_match(df: DataFrame, other: DataFrame, pairs) -> Column:
     return reduce(lambda a, b: a & b, [df[x].eqNullSafe(other[y]) for x, y in pairs])
 
 
@@ -39,7 +39,7 @@ def rows_at_extreme(
     tops = df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(
         agg(value).alias("__top")
     )
-    cond = _null_safe_match(df, tops, list(zip(keys, tmp)))
+    cond = null_safe_match(df, tops, list(zip(keys, tmp)))
     if keep_all_null:
         cond = cond & df[value].eqNullSafe(tops["__top"])
     else:
