@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, exposure, keywords, metrics, parties
+from .plans import analytics, conversations, exposure, keywords, metrics, parties
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -68,6 +68,13 @@ JOBS: dict[str, Job] = {
     "approx_distinct_shippers_by_port": analytics.approx_distinct_shippers_by_port_job,
     "approx_unit_price_quantiles": analytics.approx_unit_price_quantiles_job,
     "party_entity_groups": analytics.party_entity_groups_job,
+    "extract_sql": conversations.extract_sql_job,
+    "flag_write_statements": conversations.flag_write_statements_job,
+    "query_gate": conversations.query_gate_job,
+    "pair_turns": conversations.pair_turns_job,
+    "drop_repeated_answers": conversations.drop_repeated_answers_job,
+    "answered_questions": conversations.answered_questions_job,
+    "conversation_stats": conversations.conversation_stats_job,
 }
 
 
