@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analytics, conversations, exposure, keywords, metrics, parties
+from .plans import adhoc, analytics, conversations, exposure, ingest, keywords, metrics, parties, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -55,8 +55,6 @@ JOBS: dict[str, Job] = {
     "weight_in_pounds": metrics.weight_in_pounds_job,
     "sql_functions": metrics.sql_functions_job,
     "shipment_metrics_refresh": metrics.shipment_metrics_refresh_job,
-    "shipment_metrics_upsert": metrics.shipment_metrics_upsert_job,
-    "shipment_metrics_merge_as_written": metrics.shipment_metrics_merge_as_written_job,
     "metrics_preview": metrics.metrics_preview_job,
     "value_by_port_month": analytics.value_by_port_month_job,
     "top_shippers_by_weight": analytics.top_shippers_by_weight_job,
@@ -75,6 +73,11 @@ JOBS: dict[str, Job] = {
     "drop_repeated_answers": conversations.drop_repeated_answers_job,
     "answered_questions": conversations.answered_questions_job,
     "conversation_stats": conversations.conversation_stats_job,
+    "register_sources": adhoc.register_sources_job,
+    "table_context": adhoc.table_context_job,
+    "read_only_query": adhoc.read_only_query_job,
+    "typed_imports": ingest.typed_imports_job,
+    "refresh_datasets": refresh.refresh_datasets_job,
 }
 
 

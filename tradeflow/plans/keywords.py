@@ -209,28 +209,47 @@ def alternative_suppliers(
 # ---------------------------------------------------------------- stored catalogs
 
 
+def reload_catalog(spark: SparkSession, rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Store ``rows`` as ``harmonized.NAME``, publish ``analytics.NAME`` over
+    it, and return the stored table and the number of rows written."""
+    stored, n = store.replace_table_counted(spark, rows, catalog.HARMONIZED, name)
+    catalog.publish_view(
+        spark, catalog.ANALYTICS, name, f"SELECT * FROM {catalog.qualified(catalog.HARMONIZED, name)}"
+    )
+    return stored, n
+
+
 def reload_import_keywords(spark: SparkSession, imports: DataFrame) -> DataFrame:
     """Store ``harmonized.imports_product_catalog`` anew, publish its view in
     the analytics layer, and return the stored rows."""
-    stored = store.replace_table(spark, import_keywords(imports), catalog.HARMONIZED, IMPORT_CATALOG)
-    catalog.publish_view(
-        spark, catalog.ANALYTICS, IMPORT_CATALOG,
-        f"SELECT * FROM {catalog.qualified(catalog.HARMONIZED, IMPORT_CATALOG)}",
-    )
-    return stored
+    return reload_catalog(spark, import_keywords(imports), IMPORT_CATALOG)[0]
 
 
 def reload_supplier_keywords(spark: SparkSession, suppliers: DataFrame) -> DataFrame:
     """Store ``harmonized.supplier_product_catalog`` anew, publish its view in
     the analytics layer, and return the stored rows."""
-    stored = store.replace_table(
-        spark, supplier_keywords(suppliers), catalog.HARMONIZED, SUPPLIER_CATALOG
-    )
-    catalog.publish_view(
-        spark, catalog.ANALYTICS, SUPPLIER_CATALOG,
-        f"SELECT * FROM {catalog.qualified(catalog.HARMONIZED, SUPPLIER_CATALOG)}",
+    return reload_catalog(spark, supplier_keywords(suppliers), SUPPLIER_CATALOG)[0]
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows inserted and deleted between two snapshots of one table, compared
+    as multisets on all columns (NULL equal to NULL): a row present ``a``
+    times before and ``b`` times after gives ``b - a`` 'insert' rows or
+    ``a - b`` 'delete' rows.
+
+    One aggregate over both snapshots counts each distinct row on each side;
+    only the differences are expanded back into rows.
+    """
+    cols = before.columns
+    tagged = before.select(*cols, F.lit(-1).alias("__side")).unionByName(
+        after.select(*cols, F.lit(1).alias("__side"))
     )
-    return stored
+    net = tagged.groupBy(*cols).agg(F.sum("__side").alias("__net")).where(F.col("__net") != 0)
+    return net.select(
+        *cols,
+        F.when(F.col("__net") > 0, "insert").otherwise("delete").alias("change_type"),
+        F.explode(F.array_repeat(F.lit(0), F.abs(F.col("__net")).cast("int"))).alias("__copy"),
+    ).drop("__copy")
 
 
 # ---------------------------------------------------------------- jobs

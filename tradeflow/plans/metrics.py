@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,10 +134,7 @@ def store_metrics(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, int]
     once they are written, and return the stored table and its row count,
     counted during the write."""
     store.ensure_table(spark, catalog.ANALYTICS, METRICS_TABLE, METRICS_SCHEMA)
-    observed = Observation("stored_rows")
-    counted = rows.observe(observed, F.count(F.lit(1)).alias("rows"))
-    stored = store.replace_table(spark, counted, catalog.ANALYTICS, METRICS_TABLE)
-    return stored, int(observed.get["rows"])
+    return store.replace_table_counted(spark, rows, catalog.ANALYTICS, METRICS_TABLE)
 
 
 def refresh_shipment_metrics(spark: SparkSession, as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
@@ -231,25 +228,6 @@ def shipment_metrics_refresh_job(spark: SparkSession, source_dir: str) -> DataFr
     return refresh_shipment_metrics(spark, DEFAULT_AS_OF).rows
 
 
-def shipment_metrics_upsert_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Store the metrics of the filings made before mid-2024, then upsert the
-    metrics of all filings into that table."""
-    _register(spark, source_dir)
-    store_metrics(spark, earlier_metrics(spark, EARLIER_FILINGS_BEFORE, EARLIER_AS_OF))
-    fresh = add_metrics(publish_shipment_parties(spark), DEFAULT_AS_OF)
-    return upsert_shipment_metrics(spark, fresh, null_safe=True)
-
-
-def shipment_metrics_merge_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As the upsert job, but merging with plain equality on the bill key."""
-    _register(spark, source_dir)
-    store_metrics(spark, earlier_metrics(spark, EARLIER_FILINGS_BEFORE, EARLIER_AS_OF))
-    fresh = add_metrics(publish_shipment_parties(spark), DEFAULT_AS_OF)
-    current = spark.table(catalog.qualified(catalog.ANALYTICS, METRICS_TABLE))
-    merged = merge_as_written(current, fresh)
-    return store.replace_table(spark, merged, catalog.ANALYTICS, METRICS_TABLE)
-
-
 def metrics_frame_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh's rows without storing them (for reports)."""
     _register(spark, source_dir)

@@ -14,7 +14,8 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .catalog import ensure_layers, qualified
@@ -65,5 +66,15 @@ def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str) ->
     return spark.table(qualified(layer, name))
 
 
+def replace_table_counted(
+    spark: SparkSession, df: DataFrame, layer: str, name: str
+) -> tuple[DataFrame, int]:
+    """:func:`replace_table`, also returning the number of rows written,
+    counted while writing (no second pass)."""
+    observed = Observation(f"{layer}_{name}_rows")
+    stored = replace_table(spark, df.observe(observed, F.count(F.lit(1)).alias("rows")), layer, name)
+    return stored, int(observed.get["rows"])
+
+
 def stored_row_count(spark: SparkSession, layer: str, name: str) -> int:
     return spark.table(qualified(layer, name)).count()
