@@ -35,11 +35,10 @@ def spark(scratch):
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import adhoc, analytics, conversations, exposure, ingest, keywords, metrics, parties, refresh
+from .streaming import feeds, incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,6 +79,12 @@ JOBS: dict[str, Job] = {
     "read_only_query": adhoc.read_only_query_job,
     "typed_imports": ingest.typed_imports_job,
     "refresh_datasets": refresh.refresh_datasets_job,
+    "import_keywords_change_feed": feeds.import_keywords_change_feed,
+    "message_flags_stream": feeds.message_flags_stream,
+    "imports_ingest_stream": feeds.imports_ingest_stream,
+    "event_span_stream": feeds.event_span_stream,
+    "shipment_parties_stream": incremental.shipment_parties_stream,
+    "disruption_exposure_stream": incremental.disruption_exposure_stream,
 }
 
 

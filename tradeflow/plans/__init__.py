@@ -12,11 +12,21 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 
+# Streaming jobs end with exactly the rows of a batch job, so they share its SQL.
+SAME_RESULT_AS = {
+    "import_keywords_change_feed": "import_keywords_reload",
+    "message_flags_stream": "flag_write_statements",
+    "imports_ingest_stream": "typed_imports",
+    "event_span_stream": "event_spans",
+    "shipment_parties_stream": "shipment_parties",
+    "disruption_exposure_stream": "disruption_exposure",
+}
+
 
 def expected_sql(name: str) -> str:
     """The SQL text stating what job ``name`` returns."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    return (SQL_DIR / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text()
 
 
 def expected_sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted([p.stem for p in SQL_DIR.glob("*.sql")] + list(SAME_RESULT_AS))

@@ -35,7 +35,9 @@ def new_version_path(spark: SparkSession, layer: str, name: str) -> str:
     return f"{layer_location(spark, layer)}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _point_table_at(spark: SparkSession, layer: str, name: str, path: str) -> None:
+def point_table_at(spark: SparkSession, layer: str, name: str, path: str) -> None:
+    """Make catalog table ``layer.name`` read the Parquet files at ``path``."""
+    ensure_layers(spark)
     target = qualified(layer, name)
     loc = path.replace("'", "\\'")
     if table_exists(spark, layer, name):
@@ -50,7 +52,7 @@ def ensure_table(spark: SparkSession, layer: str, name: str, schema: T.StructTyp
     if not table_exists(spark, layer, name):
         path = new_version_path(spark, layer, name)
         spark.createDataFrame([], schema).write.parquet(path)
-        _point_table_at(spark, layer, name, path)
+        point_table_at(spark, layer, name, path)
     return spark.table(qualified(layer, name))
 
 
@@ -62,7 +64,7 @@ def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str) ->
     """
     path = new_version_path(spark, layer, name)
     df.write.parquet(path)
-    _point_table_at(spark, layer, name, path)
+    point_table_at(spark, layer, name, path)
     return spark.table(qualified(layer, name))
 
 
