@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_match(df: DataFrame, other: DataFrame, pairs) -> Column:
-    return reduce(lambda a, b: a & b, [df[x].eqNullSafe(other[y]) for x, y in pairs])
+def null_safe_match(pairs) -> Column:
+    """NULL-safe equality of each ``(left name, right name)`` pair; the names
+    must be distinct across the two joined sides."""
+    return reduce(lambda a, b: a & b, [F.col(x).eqNullSafe(F.col(y)) for x, y in pairs])
 
 
 def rows_at_extreme(
@@ -39,12 +41,12 @@ def rows_at_extreme(
     tops = df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(
         agg(value).alias("__top")
     )
-    cond = null_safe_match(df, tops, list(zip(keys, tmp)))
+    cond = null_safe_match(list(zip(keys, tmp)))
     if keep_all_null:
-        cond = cond & df[value].eqNullSafe(tops["__top"])
+        cond = cond & F.col(value).eqNullSafe(F.col("__top"))
     else:
-        cond = cond & (df[value] == tops["__top"])
-    return df.join(tops, cond, "inner").select(*[df[c] for c in df.columns])
+        cond = cond & (F.col(value) == F.col("__top"))
+    return df.join(tops, cond, "inner").select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

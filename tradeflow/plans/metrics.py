@@ -97,11 +97,11 @@ def upsert_rows(target: DataFrame, source: DataFrame, keys=BILL_KEY, null_safe:
     tmp = [f"__src_{k}" for k in keys]
     source_keys = source.select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).distinct()
     if null_safe:
-        cond = null_safe_match(target, source_keys, list(zip(keys, tmp)))
+        cond = null_safe_match(list(zip(keys, tmp)))
     else:
         cond = F.lit(True)
         for k, t in zip(keys, tmp):
-            cond = cond & (target[k] == source_keys[t])
+            cond = cond & (F.col(k) == F.col(t))
     kept = target.join(source_keys, cond, "left_anti")
     return kept.unionByName(source.select(*target.columns))
 
@@ -119,11 +119,12 @@ def merge_as_written(target: DataFrame, source: DataFrame, keys=BILL_KEY) -> Dat
     target_keys = target.where(present).select(*keys).distinct()
     matched = source_keys.join(target_keys, list(keys), "inner")
     kept = target.join(matched, list(keys), "left_anti").select(*target.columns)
+    renamed = source.select(*[F.col(c).alias(f"__src_{c}") for c in target.columns])
     updated = (
         target.join(matched, list(keys), "left_semi")
-        .select(*[F.col(k).alias(t) for k, t in zip(keys, tmp)])
-        .join(source, [source[k] == F.col(t) for k, t in zip(keys, tmp)], "inner")
-        .select(*[source[c] for c in target.columns])
+        .select(*keys)
+        .join(renamed, [F.col(k) == F.col(t) for k, t in zip(keys, tmp)], "inner")
+        .select(*[F.col(f"__src_{c}").alias(c) for c in target.columns])
     )
     inserted = source.join(target_keys, list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(updated).unionByName(inserted)
