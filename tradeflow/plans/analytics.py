@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import parse_double
 from ..operators.components import connected_components
+from ..operators.lineage import cut_lineage
 from ..sources.tables import read_source
 from .metrics import POUNDS, PRICE, metrics_frame_job
 from .parties import latest_imports, shipment_parties_job
@@ -39,7 +40,9 @@ def top_shippers_by_weight(metrics: DataFrame, n: int = 10) -> DataFrame:
     distributed ordered limit, shippers at or above it are kept, and their
     ranks come from the at most ``n`` distinct totals among them.
     """
-    totals = (
+    # One row per shipper, stored once: both the threshold and the result
+    # read it instead of recomputing the metrics.
+    totals = cut_lineage(
         metrics.where(F.col("shipper_standardised_name").isNotNull())
         .groupBy("shipper_standardised_name")
         .agg(F.sum(POUNDS).alias("total_pounds"), F.count(F.lit(1)).alias("shipments"))

@@ -120,7 +120,9 @@ def master_only_matches(latest_imp: DataFrame, latest_par: DataFrame) -> DataFra
     latest party filing of that master, whatever the party's house."""
     masters = childless_masters(latest_imp).where(F.col(MASTER).isNotNull())
     imp = typed_shipment_imports(latest_imp.join(masters, MASTER, "left_semi"))
-    par = latest_par.where(F.col(MASTER).isNotNull()).select(MASTER, *SHIPMENT_PARTY_COLUMNS)
+    # Only parties of house-less masters can pair here; drop the rest before
+    # the join's shuffle.
+    par = latest_par.join(masters, MASTER, "left_semi").select(MASTER, *SHIPMENT_PARTY_COLUMNS)
     return imp.join(par, MASTER, "inner").select(*SHIPMENT_PARTIES_COLUMNS)
 
 
@@ -240,11 +242,15 @@ house_pairs AS (
   FROM typed_imports i JOIN latest_parties p
     ON i.{MASTER} = p.{MASTER} AND i.{HOUSE} = p.{HOUSE}
 ),
+fallback_parties AS (
+  SELECT p.* FROM latest_parties p
+  LEFT SEMI JOIN childless_masters c ON p.{MASTER} = c.{MASTER}
+),
 master_pairs AS (
   SELECT i.*, {party_cols}
   FROM typed_imports i
   LEFT SEMI JOIN childless_masters c ON i.{MASTER} = c.{MASTER}
-  JOIN latest_parties p ON i.{MASTER} = p.{MASTER}
+  JOIN fallback_parties p ON i.{MASTER} = p.{MASTER}
 )
 SELECT * FROM house_pairs
 UNION
