@@ -43,8 +43,10 @@ def _strict(c: Column, parsed: Column, what: str) -> Column:
 
 
 def parse_double(name: str, on_error: str = "error") -> Column:
-    """Read text column ``name`` as double; ``on_error`` is "error" or "null"."""
-    parsed = try_double(name)
+    """Read text column ``name`` as double; ``on_error`` is "error" (a present
+    value Spark cannot read as a number fails the job) or "null" (such a value
+    becomes NULL). Use :func:`try_double` to accept only plain decimal text."""
+    parsed = F.col(name).try_cast("double")
     if on_error == "null":
         return parsed
     return _strict(F.col(name), parsed, f"{name} as a number")
@@ -68,9 +70,9 @@ def parse_columns(df, doubles=(), dates=(), on_error: str = "error"):
 def strict_double_sql(name: str) -> str:
     """SQL form of :func:`parse_double` with ``on_error="error"``."""
     return (
-        f"CASE WHEN {name} IS NULL THEN CAST(NULL AS DOUBLE) "
-        f"WHEN {name} RLIKE '{DECIMAL_TEXT}' THEN TRY_CAST({name} AS DOUBLE) "
-        f"ELSE raise_error(concat('cannot read {name} as a number: ', {name})) END"
+        f"CASE WHEN {name} IS NOT NULL AND TRY_CAST({name} AS DOUBLE) IS NULL "
+        f"THEN raise_error(concat('cannot read {name} as a number: ', {name})) "
+        f"ELSE TRY_CAST({name} AS DOUBLE) END"
     )
 
 

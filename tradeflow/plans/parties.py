@@ -9,9 +9,10 @@ Plan shape (at any scale):
   large share of all filings is split by adaptive skew-join handling instead
   of being sorted inside one task, as a window would.
 * NULL masters never match, so they are dropped before anything shuffles.
-* Masters without house bills are found from all filings of ``imports``: a
-  master's set of house numbers is the same before and after keeping the
-  latest filings, so this aggregate does not wait for the latest filings.
+* Masters without house bills are found from the per-bill latest-date
+  aggregate (one row per master and house), so imports are not scanned and
+  shuffled again for them: a master's set of house numbers is the same before
+  and after keeping the latest filings.
 * Text numbers and dates are converted on the import side before the joins;
   a present value that does not parse fails the job.
 """
@@ -235,7 +236,7 @@ typed_imports AS (
   FROM latest_imports i
 ),
 childless_masters AS (
-  SELECT {MASTER} FROM imports_in GROUP BY {MASTER} HAVING count({HOUSE}) = 0
+  SELECT k_master AS {MASTER} FROM import_latest_dates GROUP BY k_master HAVING count(k_house) = 0
 ),
 house_pairs AS (
   SELECT i.*, {party_cols}
