@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "orphan_parties": parties.orphan_parties_job,
     "filing_versions": parties.filing_versions_job,
     "repeated_filings": parties.repeated_filings_job,
+    "complete_party_filings": parties.complete_party_filings_job,
     "event_spans": exposure.event_spans_job,
     "first_bulletins": exposure.first_bulletins_job,
     "distinct_shipments": exposure.distinct_shipments_job,

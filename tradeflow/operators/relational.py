@@ -78,7 +78,10 @@ def match_on_parent(
     right row's child. The left child column is kept, the right one dropped."""
     parents = childless_keys(left, parent, child).where(F.col(parent).isNotNull())
     chosen = left.join(parents, parent, "left_semi")
-    return chosen.join(right.drop(child).where(F.col(parent).isNotNull()), parent, "inner")
+    # Only right rows of those parents can pair; drop the rest before the
+    # join's shuffle.
+    partners = right.drop(child).join(parents, parent, "left_semi")
+    return chosen.join(partners, parent, "inner")
 
 
 def union_distinct(frames: Iterable[DataFrame]) -> DataFrame:

@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.casts import parse_columns, strict_date_sql, strict_double_sql
-from ..operators.relational import childless_keys, duplicate_groups, latest_per_key
+from ..operators.relational import (
+    childless_keys,
+    duplicate_groups,
+    latest_per_key,
+    match_on_keys,
+    match_on_parent,
+    union_distinct,
+)
 from ..sources import catalog
 from ..sources.tables import BILL_KEY, read_source
 
@@ -105,10 +112,9 @@ def typed_shipment_imports(imports: DataFrame) -> DataFrame:
 def house_matches(latest_imp: DataFrame, latest_par: DataFrame) -> DataFrame:
     """Latest imports paired with latest parties of the same non-NULL master
     and house; multiplicity kept."""
-    present = F.col(MASTER).isNotNull() & F.col(HOUSE).isNotNull()
-    imp = typed_shipment_imports(latest_imp.where(present))
-    par = latest_par.where(present).select(MASTER, HOUSE, *SHIPMENT_PARTY_COLUMNS)
-    return imp.join(par, [MASTER, HOUSE], "inner").select(*SHIPMENT_PARTIES_COLUMNS)
+    imp = typed_shipment_imports(latest_imp)
+    par = latest_par.select(MASTER, HOUSE, *SHIPMENT_PARTY_COLUMNS)
+    return match_on_keys(imp, par, BILL_KEY).select(*SHIPMENT_PARTIES_COLUMNS)
 
 
 def childless_masters(imports: DataFrame) -> DataFrame:
@@ -119,12 +125,9 @@ def childless_masters(imports: DataFrame) -> DataFrame:
 def master_only_matches(latest_imp: DataFrame, latest_par: DataFrame) -> DataFrame:
     """Each latest import of a non-NULL house-less master paired with every
     latest party filing of that master, whatever the party's house."""
-    masters = childless_masters(latest_imp).where(F.col(MASTER).isNotNull())
-    imp = typed_shipment_imports(latest_imp.join(masters, MASTER, "left_semi"))
-    # Only parties of house-less masters can pair here; drop the rest before
-    # the join's shuffle.
-    par = latest_par.join(masters, MASTER, "left_semi").select(MASTER, *SHIPMENT_PARTY_COLUMNS)
-    return imp.join(par, MASTER, "inner").select(*SHIPMENT_PARTIES_COLUMNS)
+    imp = typed_shipment_imports(latest_imp)
+    par = latest_par.select(*BILL_KEY, *SHIPMENT_PARTY_COLUMNS)
+    return match_on_parent(imp, par, MASTER, HOUSE).select(*SHIPMENT_PARTIES_COLUMNS)
 
 
 def shipment_parties_frame(imports: DataFrame, party: DataFrame) -> DataFrame:
@@ -133,7 +136,7 @@ def shipment_parties_frame(imports: DataFrame, party: DataFrame) -> DataFrame:
     present = F.col(MASTER).isNotNull()
     li = latest_imports(imports.where(present))
     lp = latest_parties(party.where(present))
-    return house_matches(li, lp).unionByName(master_only_matches(li, lp)).distinct()
+    return union_distinct([house_matches(li, lp), master_only_matches(li, lp)])
 
 
 def unmatched_imports(imports: DataFrame, party: DataFrame) -> DataFrame:
@@ -182,6 +185,11 @@ def filing_versions(imports: DataFrame) -> DataFrame:
     )
 
 
+def complete_party_filings(party: DataFrame) -> DataFrame:
+    """Party rows with a value in every column (empty text counts as a value)."""
+    return party.na.drop(how="any")
+
+
 def repeated_filings(imports: DataFrame) -> DataFrame:
     """Distinct imports rows occurring more than once, with their copy count."""
     return duplicate_groups(imports, "copies")
@@ -347,5 +355,9 @@ def filing_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return filing_versions(read_source(spark, source_dir, "imports"))
 
 
+def complete_party_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return complete_party_filings(read_source(spark, source_dir, "party"))
+
+
 def repeated_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeated_filings(read_source(spark, source_dir, "imports"))
