@@ -22,6 +22,7 @@ JOBS: dict[str, Job] = {
     "shipment_parties": parties.shipment_parties_job,
     "shipment_parties_as_of": parties.shipment_parties_as_of_job,
     "shipment_parties_count": parties.shipment_parties_count_job,
+    "shipment_parties_changes": parties.shipment_parties_changes_job,
     "latest_imports": parties.latest_imports_job,
     "latest_parties": parties.latest_parties_job,
     "house_matches": parties.house_matches_job,
@@ -40,6 +41,7 @@ JOBS: dict[str, Job] = {
     "exposure_by_event": exposure.exposure_by_event_job,
     "exposure_by_port": exposure.exposure_by_port_job,
     "exposed_consignees": exposure.exposed_consignees_job,
+    "exposure_by_severity": exposure.exposure_by_severity_job,
     "import_tokens": keywords.import_tokens_job,
     "supplier_tokens": keywords.supplier_tokens_job,
     "supplier_columns_renamed": keywords.supplier_columns_renamed_job,
@@ -68,6 +70,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_shippers_by_port": analytics.approx_distinct_shippers_by_port_job,
     "approx_unit_price_quantiles": analytics.approx_unit_price_quantiles_job,
     "party_entity_groups": analytics.party_entity_groups_job,
+    "weight_unit_mix": analytics.weight_unit_mix_job,
     "extract_sql": conversations.extract_sql_job,
     "flag_write_statements": conversations.flag_write_statements_job,
     "query_gate": conversations.query_gate_job,

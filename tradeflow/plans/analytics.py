@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.casts import parse_double
+from ..functions.metrics import kg_to_pounds
 from ..operators.components import connected_components
 from ..operators.lineage import cut_lineage
 from ..sources.tables import read_source
@@ -122,6 +123,28 @@ def monthly_lading_trend(latest: DataFrame) -> DataFrame:
     )
 
 
+# Spellings of the same weight unit in the filings, and the unit each means.
+WEIGHT_UNIT_SPELLINGS = {"KG": "KG", "KGS": "KG", "LB": "LB", "LBS": "LB"}
+
+
+def weight_unit_mix(parties: DataFrame) -> DataFrame:
+    """Per port of unlading and declared weight unit (spellings such as 'kg'
+    and 'Kgs' folded to 'KG'): filings, declared weight, the pounds the
+    metrics job reports (every weight read as kilograms) and the pounds the
+    declared unit implies. The gap shows how much weight the metric misstates."""
+    spelled = F.upper(F.trim("total_weight_unit"))
+    mapping = F.create_map(*[F.lit(x) for kv in WEIGHT_UNIT_SPELLINGS.items() for x in kv])
+    unit = F.coalesce(mapping[spelled], spelled).alias("weight_unit")
+    as_kg = kg_to_pounds("total_weight")
+    by_unit = F.when(unit == "LB", F.col("total_weight")).when(unit == "KG", as_kg)
+    return parties.groupBy("port_of_unlading", unit).agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.sum("total_weight").alias("declared_weight"),
+        F.sum(as_kg).alias("reported_pounds"),
+        F.sum(by_unit).alias("unit_pounds"),
+    )
+
+
 def approx_distinct_shippers_by_port(parties: DataFrame) -> DataFrame:
     """Distinct shippers per port of unlading.
 
@@ -196,6 +219,10 @@ def monthly_lading_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return monthly_lading_trend(latest_imports(read_source(spark, source_dir, "imports")))
 
 
+def weight_unit_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return weight_unit_mix(shipment_parties_job(spark, source_dir))
+
+
 def approx_distinct_shippers_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_distinct_shippers_by_port(shipment_parties_job(spark, source_dir))
 

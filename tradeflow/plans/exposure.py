@@ -182,6 +182,22 @@ def exposure_by_port(exposure: DataFrame) -> DataFrame:
     )
 
 
+def exposure_by_severity(exposure: DataFrame) -> DataFrame:
+    """Per event severity, case-folded and trimmed (bulletins write 'High',
+    'high' and 'HIGH'): distinct exposed events, distinct exposed bills
+    (master and house both present) and exposure rows."""
+    severity = F.lower(F.trim("event_severity")).alias("severity")
+    bill = F.when(
+        F.col("master_bill_of_lading_number").isNotNull() & F.col("house_bill_of_lading_number").isNotNull(),
+        F.struct("master_bill_of_lading_number", "house_bill_of_lading_number"),
+    )
+    return exposure.groupBy(severity).agg(
+        F.countDistinct("event_id").alias("events"),
+        F.countDistinct(bill).alias("bills"),
+        F.count(F.lit(1)).alias("exposure_rows"),
+    )
+
+
 def exposed_consignees(windows: DataFrame, shipment_parties: DataFrame) -> DataFrame:
     """Per event and consignee: distinct exposed bills (master, house).
 
@@ -234,6 +250,10 @@ def exposure_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return exposure_by_port(disruption_exposure_job(spark, source_dir))
 
 
+def exposure_by_severity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exposure_by_severity(disruption_exposure_job(spark, source_dir))
+
+
 def exposed_consignees_job(spark: SparkSession, source_dir: str) -> DataFrame:
     windows = exposure_windows_job(spark, source_dir)
     return exposed_consignees(windows, shipment_parties_job(spark, source_dir))

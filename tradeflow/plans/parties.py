@@ -304,6 +304,23 @@ def shipment_parties_as_of_job(
     return spark.sql(shipment_parties_as_of_sql(as_of))
 
 
+def shipment_parties_changes_job(
+    spark: SparkSession,
+    source_dir: str,
+    before: dt.date = dt.date(2024, 6, 30),
+    after: dt.date = dt.date(2024, 12, 31),
+) -> DataFrame:
+    """Shipment-party rows added and removed between the state as of
+    ``before`` and the state as of ``after`` (amended and new filings), as
+    multiset differences tagged 'insert' or 'delete'."""
+    from .keywords import snapshot_diff
+
+    _sources(spark, source_dir)
+    return snapshot_diff(
+        spark.sql(shipment_parties_as_of_sql(before)), spark.sql(shipment_parties_as_of_sql(after))
+    )
+
+
 def shipment_parties_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of the shipment-parties view (what the metrics job reports
     before storing)."""

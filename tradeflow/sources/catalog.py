@@ -35,7 +35,8 @@ def ensure_layers(spark: SparkSession) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(layer)}")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +62,7 @@ def register_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, o
     registered = []
     for name in list(names) + [n for n in optional if n not in names]:
         path = source_path(source_dir, name)
-        if name not in names and not _path_exists(spark, path):
+        if name not in names and not path_exists(spark, path):
             continue
         register_source(spark, RAW, name, path)
         require_columns(spark.table(qualified(RAW, name)), REQUIRED_COLUMNS.get(name, ()), name)
