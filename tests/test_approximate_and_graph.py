@@ -3,7 +3,6 @@ plain union-find over the same rows."""
 
 import math
 
-import duckdb
 from pyspark.sql import functions as F
 
 from tradeflow.jobs import JOBS

@@ -4,6 +4,7 @@ Every job takes ``(spark, source_dir)``: the folder holding one Parquet
 dataset per raw source (``imports.parquet``, ``party.parquet``, ...).
 
     python -m tradeflow.jobs NAME SOURCE_DIR [--show N] [--output PATH]
+    python -m tradeflow.jobs read_only_query SOURCE_DIR --sql "SELECT ..."
 """
 
 from __future__ import annotations
@@ -98,11 +99,15 @@ def main(argv=None) -> None:
     parser.add_argument("source_dir")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead")
+    parser.add_argument("--sql", help="for read_only_query: the SQL to run over the published datasets")
     args = parser.parse_args(argv)
     from .session import build_session
 
     spark = build_session(app_name=f"tradeflow-{args.job}")
-    df = JOBS[args.job](spark, args.source_dir)
+    if args.job == "read_only_query" and args.sql:
+        df = adhoc.read_only_query_job(spark, args.source_dir, args.sql)
+    else:
+        df = JOBS[args.job](spark, args.source_dir)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:
