@@ -113,10 +113,12 @@ def register_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def table_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schema and three sample rows of every published dataset."""
     publish_datasets(spark, source_dir)
     return table_context(spark)
 
 
 def read_only_query_job(spark: SparkSession, source_dir: str, sql: str = DEFAULT_QUERY) -> DataFrame:
+    """Run a caller's SQL over the published datasets if it only reads."""
     publish_datasets(spark, source_dir)
     return read_only_query(spark, sql)

@@ -192,44 +192,55 @@ def party_entity_groups(party: DataFrame) -> DataFrame:
 
 
 def value_by_port_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, declared value and pounds per port of unlading and arrival month."""
     return value_by_port_month(metrics_frame_job(spark, source_dir))
 
 
 def top_shippers_by_weight_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shippers of rank ten or better by total pounds, ties included."""
     return top_shippers_by_weight(metrics_frame_job(spark, source_dir))
 
 
 def shipper_consignee_lanes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments and declared value per shipper, consignee and port pair."""
     return shipper_consignee_lanes(shipment_parties_job(spark, source_dir))
 
 
 def unit_price_by_unit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unit-price count, mean, least and greatest per manifest quantity unit."""
     return unit_price_by_unit(metrics_frame_job(spark, source_dir))
 
 
 def arrival_delay_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean arrival delay and share of late arrivals per port of unlading."""
     return arrival_delay_by_port(shipment_parties_job(spark, source_dir))
 
 
 def vessel_voyage_bills_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Masters, house bills and TEU per vessel and voyage among the latest filings."""
     return vessel_voyage_bills(latest_imports(read_source(spark, source_dir, "imports")))
 
 
 def monthly_lading_trend_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct bills per lading port and arrival month among the latest filings."""
     return monthly_lading_trend(latest_imports(read_source(spark, source_dir, "imports")))
 
 
 def weight_unit_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per port and weight unit: declared weight against the pounds the metric reports."""
     return weight_unit_mix(shipment_parties_job(spark, source_dir))
 
 
 def approx_distinct_shippers_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct shippers per port of unlading."""
     return approx_distinct_shippers_by_port(shipment_parties_job(spark, source_dir))
 
 
 def approx_unit_price_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile unit price per manifest quantity unit."""
     return approx_unit_price_quantiles(metrics_frame_job(spark, source_dir))
 
 
 def party_entity_groups_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipper names grouped into entities linked by shared address and zip code."""
     return party_entity_groups(read_source(spark, source_dir, "party"))

@@ -219,18 +219,22 @@ def exposed_consignees(windows: DataFrame, shipment_parties: DataFrame) -> DataF
 
 
 def event_spans_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per disruption event: first publication and last update."""
     return event_spans(read_source(spark, source_dir, "disruptions"))
 
 
 def first_bulletins_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every bulletin published at its event's earliest publication time."""
     return first_bulletins(read_source(spark, source_dir, "disruptions"))
 
 
 def distinct_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct shipments over the columns the exposure datasets use."""
     return distinct_shipments(read_source(spark, source_dir, "imports"))
 
 
 def exposure_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each event paired with every distinct shipment due within a day of its last update."""
     return exposure_windows(
         read_source(spark, source_dir, "disruptions"), read_source(spark, source_dir, "imports")
     )
@@ -243,17 +247,21 @@ def disruption_exposure_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def exposure_by_event_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event: exposed shipments, distinct masters and declared value."""
     return exposure_by_event(exposure_windows_job(spark, source_dir))
 
 
 def exposure_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per port of unlading and event type: exposed events and masters."""
     return exposure_by_port(disruption_exposure_job(spark, source_dir))
 
 
 def exposure_by_severity_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per case-folded event severity: exposed events, bills and exposure rows."""
     return exposure_by_severity(disruption_exposure_job(spark, source_dir))
 
 
 def exposed_consignees_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event and consignee: exposed bills of lading."""
     windows = exposure_windows_job(spark, source_dir)
     return exposed_consignees(windows, shipment_parties_job(spark, source_dir))

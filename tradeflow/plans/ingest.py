@@ -57,4 +57,5 @@ def typed_imports(spark: SparkSession, raw: DataFrame) -> DataFrame:
 
 
 def typed_imports_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imports with typed numbers and dates; unparseable rows go to the quarantine table."""
     return typed_imports(spark, read_declared(spark, source_path(source_dir, "imports")))

@@ -264,56 +264,69 @@ def _suppliers(spark, source_dir):
 
 
 def import_tokens_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per imports filing: the ordered space tokens of its product keywords."""
     return import_tokens(_imports(spark, source_dir))
 
 
 def supplier_tokens_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier product: the ordered punctuation tokens of headline and company keywords."""
     return supplier_tokens(_suppliers(spark, source_dir))
 
 
 def supplier_columns_renamed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier catalog's columns under lower snake-case names."""
     return supplier_columns_renamed(_suppliers(spark, source_dir))
 
 
 def import_keywords_reload_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and store the import keyword catalog, publish its view, return it."""
     return reload_import_keywords(spark, _imports(spark, source_dir))
 
 
 def supplier_keywords_reload_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and store the supplier keyword catalog, publish its view, return it."""
     return reload_supplier_keywords(spark, _suppliers(spark, source_dir))
 
 
 def import_keywords_indexed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The import keyword catalog numbered by its source filing's position."""
     return import_keywords_indexed(_imports(spark, source_dir))
 
 
 def supplier_keywords_indexed_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier keyword catalog numbered over exploded tokens."""
     return supplier_keywords_indexed(_suppliers(spark, source_dir))
 
 
 def import_keyword_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per import keyword token: catalog rows and distinct masters."""
     return import_keyword_counts(import_keywords(_imports(spark, source_dir)))
 
 
 def supplier_keyword_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier keyword token: products and distinct companies."""
     return supplier_keyword_counts(supplier_keywords(_suppliers(spark, source_dir)))
 
 
 def catalog_overlap_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens present in both keyword catalogs, with each side's counts."""
     return catalog_overlap(
         import_keyword_counts_job(spark, source_dir), supplier_keyword_counts_job(spark, source_dir)
     )
 
 
 def approx_top_keywords_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred most frequent import keyword tokens."""
     return top_keywords(import_keywords(_imports(spark, source_dir)), 100)
 
 
 def supplier_search_job(spark: SparkSession, source_dir: str, phrase: str = "Steel Pipe") -> DataFrame:
+    """Supplier products whose tokens contain every word of a search phrase."""
     return supplier_search(_suppliers(spark, source_dir), phrase)
 
 
 def alternative_suppliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per event, the five companies sharing most keywords with its exposed shipments."""
     return alternative_suppliers(
         exposure_windows_job(spark, source_dir), supplier_keywords(_suppliers(spark, source_dir))
     )

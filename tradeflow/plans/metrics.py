@@ -212,19 +212,23 @@ def _register(spark, source_dir):
 
 
 def price_per_unit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per imports filing: declared value per manifest unit."""
     return price_per_unit_frame(read_source(spark, source_dir, "imports"))
 
 
 def weight_in_pounds_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per imports filing: total weight in pounds, every weight read as kilograms."""
     return weight_in_pounds_frame(read_source(spark, source_dir, "imports"))
 
 
 def sql_functions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both metrics computed through the functions registered for SQL."""
     catalog.register_sources(spark, source_dir, names=("imports",), optional=())
     return sql_functions_frame(spark)
 
 
 def shipment_metrics_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild and store the shipment-metrics table; return the stored rows."""
     _register(spark, source_dir)
     return refresh_shipment_metrics(spark, DEFAULT_AS_OF).rows
 
@@ -236,4 +240,5 @@ def metrics_frame_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metrics_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first five bill keys and metrics of the stored shipment metrics."""
     return preview(shipment_metrics_refresh_job(spark, source_dir))

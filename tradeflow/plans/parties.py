@@ -330,10 +330,12 @@ def shipment_parties_count_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def latest_imports_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imports filings carrying their bill's latest run date (ties and repeats kept)."""
     return latest_imports(read_source(spark, source_dir, "imports"))
 
 
 def latest_parties_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Party filings carrying their bill's latest run date (ties and repeats kept)."""
     return latest_parties(read_source(spark, source_dir, "party"))
 
 
@@ -345,36 +347,44 @@ def _latest_pair(spark, source_dir):
 
 
 def house_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest imports paired with latest parties of the same master and house bill."""
     return house_matches(*_latest_pair(spark, source_dir))
 
 
 def master_only_matches_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest imports of house-less masters paired with every latest party of the master."""
     return master_only_matches(*_latest_pair(spark, source_dir))
 
 
 def childless_masters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Masters none of whose filings carries a house bill number."""
     return childless_masters(read_source(spark, source_dir, "imports"))
 
 
 def unmatched_imports_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest imports filings that produced no shipment-party row."""
     return unmatched_imports(
         read_source(spark, source_dir, "imports"), read_source(spark, source_dir, "party")
     )
 
 
 def orphan_parties_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Party filings whose master bill appears in no imports filing."""
     return orphan_parties(
         read_source(spark, source_dir, "imports"), read_source(spark, source_dir, "party")
     )
 
 
 def filing_versions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per bill: filings, distinct run dates, first and last run date, tie at the last."""
     return filing_versions(read_source(spark, source_dir, "imports"))
 
 
 def complete_party_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Party filings with a value in every column."""
     return complete_party_filings(read_source(spark, source_dir, "party"))
 
 
 def repeated_filings_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Imports rows filed more than once, identical in every column, with their copies."""
     return repeated_filings(read_source(spark, source_dir, "imports"))

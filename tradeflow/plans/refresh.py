@@ -53,4 +53,5 @@ def refresh_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_datasets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the three stored datasets and report status and stored rows of each."""
     return refresh_datasets(spark, source_dir)
