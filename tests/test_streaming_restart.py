@@ -100,3 +100,20 @@ def test_exposure_stream_follows_late_bulletins(spark, sf001, work):
     read_source(spark, sf001, "disruptions").createOrReplaceTempView("all_bulletins")
     read_source(spark, sf001, "imports").createOrReplaceTempView("all_imports")
     _same(out, spark.sql(disruption_exposure_sql("all_bulletins", "all_imports")))
+
+
+def test_replayed_batch_is_read_once(spark, work):
+    from tradeflow.streaming.common import latest_state, read_batches, write_batch
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    folder = os.path.join(work, "staged")
+    write_batch(rows, folder, 0)
+    write_batch(rows, folder, 0)  # the same batch written again after a restart
+    write_batch(rows.where("id = 1"), folder, 1)
+    assert sorted(tuple(r) for r in read_batches(spark, folder, rows.schema).collect()) == [
+        (1, "a"), (1, "a"), (2, "b"),
+    ]
+    assert sorted(tuple(r) for r in latest_state(spark, folder, rows.schema).collect()) == [(1, "a")]
+    assert sorted(tuple(r) for r in latest_state(spark, folder, rows.schema, before=1).collect()) == [
+        (1, "a"), (2, "b"),
+    ]

@@ -4,8 +4,8 @@
   stateless: each file is transformed as it arrives and appended to a file
   sink, whose commit log makes the output exactly-once across restarts.
 * :func:`imports_ingest_stream` splits each micro-batch into typed rows and
-  quarantined rows, written to per-batch folders so a replay overwrites rather
-  than duplicates.
+  quarantined rows, written to per-batch attempt folders; readers take one
+  completed attempt per batch, so a replay never duplicates rows.
 * :func:`event_span_stream` keeps each event's first publication and last
   update in Spark's state store, with no watermark, so a bulletin arriving
   months late still counts; the table is replaced with the new state after
