@@ -247,3 +247,14 @@ def test_previous_row_matches_brute_force(spark):
     for g, t, m in sorted(rows):
         assert got[(g, t)] == last.get(g)
         last[g] = m
+
+
+def test_latest_with_undated_rows_ranked_first(spark):
+    from tradeflow.operators.relational import latest_per_key
+
+    rows = [("A", 1, "a1"), ("A", None, "a0"), ("B", 2, "b2"), ("B", 1, "b1"), ("C", None, "c0"), ("C", None, "c1")]
+    df = spark.createDataFrame(rows, "k string, v int, label string")
+    last = sorted(r.label for r in latest_per_key(df, ["k"], "v").collect())
+    first = sorted(r.label for r in latest_per_key(df, ["k"], "v", nulls_first=True).collect())
+    assert last == ["a1", "b2", "c0", "c1"]
+    assert first == ["a0", "b2", "c0", "c1"]

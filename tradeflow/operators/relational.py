@@ -49,9 +49,30 @@ def rows_at_extreme(
     return df.join(tops, cond, "inner").select(*df.columns)
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Rows carrying their key's greatest ``version`` (ties kept, NULL lowest)."""
-    return rows_at_extreme(df, keys, version, largest=True)
+def latest_per_key(
+    df: DataFrame, keys: Sequence[str], version: str, nulls_first: bool = False
+) -> DataFrame:
+    """Rows carrying their key's greatest ``version`` (ties kept).
+
+    By default a NULL version ranks lowest, so an undated row never wins over
+    a dated one. With ``nulls_first`` a NULL version ranks highest: a key with
+    any NULL version keeps exactly its NULL-version rows.
+    """
+    if not nulls_first:
+        return rows_at_extreme(df, keys, version, largest=True)
+    tmp = [f"__key{i}" for i in range(len(keys))]
+    tops = df.groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tmp)]).agg(
+        F.max(version).alias("__top"),
+        F.max(F.col(version).isNull()).alias("__undated"),
+    )
+    keep = F.when(F.col("__undated"), F.col(version).isNull()).otherwise(
+        F.col(version) == F.col("__top")
+    )
+    return (
+        df.join(tops, null_safe_match(list(zip(keys, tmp))), "inner")
+        .where(keep)
+        .select(*df.columns)
+    )
 
 
 def childless_keys(df: DataFrame, parent: str, child: str) -> DataFrame:

@@ -64,10 +64,10 @@ def expose_for_queries(spark: SparkSession) -> None:
         spark.table(catalog.qualified(layer, name)).createOrReplaceTempView(name)
 
 
-def _describe(spark: SparkSession, name: str, layer: str) -> DataFrame:
+def _describe(spark: SparkSession, name: str, layer: str, sample_rows: int) -> DataFrame:
     df = spark.table(catalog.qualified(layer, name))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-    samples = df.limit(SAMPLE_ROWS).select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
+    samples = df.limit(sample_rows).select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
     return samples.agg(F.collect_list("j").alias("sample_rows")).select(
         F.lit(name).alias("table_name"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),
@@ -76,10 +76,11 @@ def _describe(spark: SparkSession, name: str, layer: str) -> DataFrame:
     )
 
 
-def table_context(spark: SparkSession) -> DataFrame:
-    """One row per published dataset: column count, 'name type' schema and up
-    to three sample rows as JSON objects."""
-    return reduce(lambda a, b: a.unionByName(b), [_describe(spark, n, l) for n, l in PUBLISHED])
+def table_context(spark: SparkSession, tables=PUBLISHED, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """One row per ``(name, layer)`` in ``tables``: column count, 'name type'
+    schema and up to ``sample_rows`` sample rows as JSON objects."""
+    parts = [_describe(spark, name, layer, sample_rows) for name, layer in tables]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def check_read_only(spark: SparkSession, sql: str) -> str:
