@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Default ceiling for a measured broadcast side.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Ceiling for a measured broadcast side when the session sets none (Spark's
+# own default threshold).
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
 
 # Per-row overhead assumed on top of the value bytes (row header, hash table).
 ROW_OVERHEAD_BYTES = 48
@@ -38,18 +39,26 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast threshold in bytes (``-1`` disables
+    broadcasting), defaulting to Spark's 10 MB."""
     conf = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if conf is None:
+        return DEFAULT_BROADCAST_BYTES
+    text = str(conf).strip().lower()
+    units = {"k": 1024, "m": 1024**2, "g": 1024**3}
+    text = text.removesuffix("b")
+    scale = units.get(text[-1:], 1)
+    number = text[:-1] if text[-1:] in units else text
     try:
-        configured = int(str(conf).rstrip("bB")) if conf is not None else -1
+        return int(float(number) * scale)
     except ValueError:
-        configured = -1
-    return max(configured, DEFAULT_BROADCAST_BYTES)
+        return DEFAULT_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> tuple[DataFrame, bool]:
     """``(broadcast(df), True)`` when ``df`` measures under ``max_bytes``,
     otherwise ``(df, False)`` so the join shuffles."""
     limit = broadcast_limit(df) if max_bytes is None else max_bytes
-    if measured_bytes(df) <= limit:
+    if limit >= 0 and measured_bytes(df) <= limit:
         return F.broadcast(df), True
     return df, False
