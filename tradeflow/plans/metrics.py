@@ -68,6 +68,9 @@ EARLIER_FILINGS_BEFORE = dt.date(2024, 7, 1)
 
 @dataclass
 class RefreshResult:
+    """Outcome of one refresh: the dataset, 'ok' or 'failed', the number of
+    rows stored and the stored table."""
+
     dataset: str
     status: str
     row_count: int | None
