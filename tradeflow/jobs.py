@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
     "exposure_by_port": exposure.exposure_by_port_job,
     "exposed_consignees": exposure.exposed_consignees_job,
     "exposure_by_severity": exposure.exposure_by_severity_job,
+    "exposure_by_week": exposure.exposure_by_week_job,
     "import_tokens": keywords.import_tokens_job,
     "supplier_tokens": keywords.supplier_tokens_job,
     "supplier_columns_renamed": keywords.supplier_columns_renamed_job,

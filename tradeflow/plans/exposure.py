@@ -198,6 +198,17 @@ def exposure_by_severity(exposure: DataFrame) -> DataFrame:
     )
 
 
+def exposure_by_week(windows: DataFrame) -> DataFrame:
+    """Per week (starting Monday) of the events' anchor dates: events with any
+    exposure, exposed (event, shipment) pairs and their declared value."""
+    week = F.to_date(F.date_trunc("week", F.to_date("event_last_update_date"))).alias("anchor_week")
+    return windows.groupBy(week).agg(
+        F.countDistinct("event_id").alias("events"),
+        F.count(F.lit(1)).alias("exposed_shipments"),
+        F.sum(parse_double("estimated_shipment_value")).alias("total_value"),
+    )
+
+
 def exposed_consignees(windows: DataFrame, shipment_parties: DataFrame) -> DataFrame:
     """Per event and consignee: distinct exposed bills (master, house).
 
@@ -261,6 +272,11 @@ def exposure_by_severity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return exposure_by_severity(disruption_exposure_job(spark, source_dir))
 
 
+def exposure_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week of the anchor dates: exposed events, shipments and declared value."""
+    return exposure_by_week(exposure_windows_job(spark, source_dir))
+
+
 def exposed_consignees_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event and consignee: exposed bills of lading."""
     windows = exposure_windows_job(spark, source_dir)
