@@ -103,7 +103,7 @@ def test_exposure_stream_follows_late_bulletins(spark, sf001, work):
 
 
 def test_replayed_batch_is_read_once(spark, work):
-    from tradeflow.streaming.common import latest_state, read_batches, write_batch
+    from tradeflow.streaming.common import read_batches, write_batch
 
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     folder = os.path.join(work, "staged")
@@ -113,7 +113,3 @@ def test_replayed_batch_is_read_once(spark, work):
     assert sorted(tuple(r) for r in read_batches(spark, folder, rows.schema).collect()) == [
         (1, "a"), (1, "a"), (2, "b"),
     ]
-    assert sorted(tuple(r) for r in latest_state(spark, folder, rows.schema).collect()) == [(1, "a")]
-    assert sorted(tuple(r) for r in latest_state(spark, folder, rows.schema, before=1).collect()) == [
-        (1, "a"), (2, "b"),
-    ]

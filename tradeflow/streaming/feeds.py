@@ -8,8 +8,8 @@
   completed attempt per batch, so a replay never duplicates rows.
 * :func:`event_span_stream` keeps each event's first publication and last
   update in Spark's state store, with no watermark, so a bulletin arriving
-  months late still counts; the table is replaced with the new state after
-  every micro-batch.
+  months late still counts; each micro-batch writes only the events it
+  changed.
 """
 
 from __future__ import annotations
@@ -29,13 +29,13 @@ from ..sources import catalog, store
 from ..sources.tables import IMPORTS_COLUMNS
 from .common import (
     job_folder,
-    publish_state,
     read_batches,
     read_stream,
     run_until_drained,
     sink_folder,
     write_batch,
 )
+from .keyed import KeyedState
 
 IMPORT_KEYWORD_FEED = "imports_product_catalog_feed"
 MESSAGE_FLAGS = "message_flags"
@@ -96,16 +96,28 @@ def imports_ingest_stream(spark: SparkSession, source_dir: str, max_files: int |
 
 def event_span_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Each event's first publication and last update, kept current as
-    bulletins arrive; returns the published table."""
+    bulletins arrive; returns the published table.
+
+    Spark's state store keeps the running minimum and maximum per event; in
+    update mode each micro-batch emits only the events it changed, and only
+    their buckets of the keyed output are rewritten.
+    """
     state = job_folder(spark, "event_spans", source_dir)
     spans = event_spans(read_stream(spark, source_dir, "disruptions", max_files))
+    output = KeyedState(spark, f"{state}/output", ["event_id"], spans.schema)
 
-    def each_batch(current: DataFrame, batch_id: int) -> None:
-        write_batch(current, f"{state}/output", batch_id)
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.persist()
+        try:
+            events = changed.select("event_id").distinct()
+            _, touched = output.update(batch_id, events, lambda previous: changed)
+            output.publish(catalog.HARMONIZED, EVENT_SPANS, touched)
+        finally:
+            changed.unpersist()
 
     run_until_drained(
-        spans.writeStream.outputMode("complete")
+        spans.writeStream.outputMode("update")
         .foreachBatch(each_batch)
         .option("checkpointLocation", f"{state}/checkpoint")
     )
-    return publish_state(spark, f"{state}/output", spans.schema, catalog.HARMONIZED, EVENT_SPANS)
+    return output.publish(catalog.HARMONIZED, EVENT_SPANS)
