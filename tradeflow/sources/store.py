@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .catalog import ensure_layers, qualified
+from .catalog import ensure_layers, qualified, quote
 
 
 def table_exists(spark: SparkSession, layer: str, name: str) -> bool:
@@ -47,6 +47,38 @@ def point_table_at(spark: SparkSession, layer: str, name: str, path: str) -> Non
         spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{loc}'")
 
 
+def _describe(spark: SparkSession, layer: str, name: str) -> dict[str, str]:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(layer, name)}").collect()
+    return {r[0]: r[1] for r in rows if r[0]}
+
+
+def bind_partitioned_table(
+    spark: SparkSession, layer: str, name: str, schema: T.StructType, partition: str, partition_type: str, base: str
+) -> tuple[str, bool]:
+    """Make ``layer.name`` an external Parquet table partitioned by
+    ``partition`` whose base location is ``base``; return its qualified name
+    and whether it was (re-)created, i.e. has no partitions yet. A table of that name bound to another base (another source's state)
+    is re-registered; being external, dropping its catalog entry leaves all
+    files in place. A managed table of that name is refused."""
+    ensure_layers(spark)
+    table = qualified(layer, name)
+    base = base.rstrip("/")
+    if table_exists(spark, layer, name):
+        info = _describe(spark, layer, name)
+        if info.get("Location", "").rstrip("/").removeprefix("file:") == base.removeprefix("file:"):
+            return table, False
+        if info.get("Type", "").upper() != "EXTERNAL":
+            raise ValueError(f"{layer}.{name} exists and is not an external table; refusing to replace it")
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    loc = base.replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}, {quote(partition)} {partition_type}) USING parquet "
+        f"PARTITIONED BY ({quote(partition)}) LOCATION '{loc}'"
+    )
+    return table, True
+
+
 def ensure_table(spark: SparkSession, layer: str, name: str, schema: T.StructType) -> DataFrame:
     """Create ``layer.name`` as an empty table with ``schema`` if it is missing."""
     if not table_exists(spark, layer, name):

@@ -26,10 +26,9 @@ from ..plans.ingest import (
 )
 from ..plans.keywords import import_keywords
 from ..sources import catalog, store
-from ..sources.tables import IMPORTS_COLUMNS
 from .common import (
     job_folder,
-    read_batches,
+    publish_batches,
     read_stream,
     run_until_drained,
     sink_folder,
@@ -71,9 +70,9 @@ def message_flags_stream(spark: SparkSession, source_dir: str, max_files: int |
 
 
 def imports_ingest_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
-    """Typed imports appended per micro-batch, unparseable rows quarantined;
-    returns the typed rows. The quarantine is published as
-    ``harmonized.imports_quarantine_stream`` once the stream has drained."""
+    """Typed imports appended per micro-batch to ``harmonized.typed_imports``,
+    unparseable rows to ``harmonized.imports_quarantine_stream``; returns the
+    typed rows. Each table gains one partition per micro-batch."""
     state = job_folder(spark, "imports_ingest", source_dir)
     typed_dir = sink_folder(spark, "imports_ingest", source_dir, "typed")
     quarantine_dir = sink_folder(spark, "imports_ingest", source_dir, "quarantine")
@@ -89,9 +88,8 @@ def imports_ingest_stream(spark: SparkSession, source_dir: str, max_files: int |
     )
     typed_schema = typed_rows(with_parse_failures(spark.createDataFrame([], stream.schema))).schema
     quarantine_schema = quarantined_rows(with_parse_failures(spark.createDataFrame([], stream.schema))).schema
-    quarantine = read_batches(spark, quarantine_dir, quarantine_schema)
-    store.replace_table(spark, quarantine, catalog.HARMONIZED, f"{QUARANTINE_TABLE}_stream")
-    return read_batches(spark, typed_dir, typed_schema).select(*IMPORTS_COLUMNS)
+    publish_batches(spark, quarantine_dir, quarantine_schema, catalog.HARMONIZED, f"{QUARANTINE_TABLE}_stream")
+    return publish_batches(spark, typed_dir, typed_schema, catalog.HARMONIZED, TYPED_IMPORTS)
 
 
 def event_span_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
