@@ -60,3 +60,8 @@ def test_query_gate_parses_each_text_once_in_arrow_batches(spark, sf0001):
     plan = _plan(JOBS["query_gate"](spark, sf0001))
     assert "ArrowEvalPython" in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_top_companies_are_limited_before_the_shuffle(spark, sf0001):
+    plan = _plan(JOBS["alternative_suppliers"](spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2
