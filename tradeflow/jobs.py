@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
     "approx_top_keywords": keywords.approx_top_keywords_job,
     "supplier_search": keywords.supplier_search_job,
     "alternative_suppliers": keywords.alternative_suppliers_job,
+    "supplier_concentration": keywords.supplier_concentration_job,
     "price_per_unit": metrics.price_per_unit_job,
     "weight_in_pounds": metrics.weight_in_pounds_job,
     "sql_functions": metrics.sql_functions_job,

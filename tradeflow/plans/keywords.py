@@ -206,6 +206,23 @@ def alternative_suppliers(
     )
 
 
+def supplier_concentration(windows: DataFrame, supplier_catalog: DataFrame) -> DataFrame:
+    """Per supplier country: companies and products whose catalog carries at
+    least one keyword token of any exposed shipment, to show how concentrated
+    the alternative supply is. Exposed tokens are de-duplicated first and
+    matched with a semi-join, so no (shipment, product) pairs are formed."""
+    exposed = (
+        windows.select(F.explode(space_tokens("product_keywords")).alias("product_keywords"))
+        .where(F.col("product_keywords") != "")
+        .distinct()
+    )
+    matching = supplier_catalog.join(exposed, "product_keywords", "left_semi")
+    return matching.groupBy("company_main_country").agg(
+        F.countDistinct("company_id").alias("companies"),
+        F.countDistinct("product_url").alias("products"),
+    )
+
+
 # ---------------------------------------------------------------- stored catalogs
 
 
@@ -325,6 +342,13 @@ def supplier_search_job(spark: SparkSession, source_dir: str, phrase: str = "Ste
     return supplier_search(_suppliers(spark, source_dir), phrase)
 
 
+def supplier_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per supplier country: companies and products carrying keywords of exposed shipments."""
+    return supplier_concentration(
+        exposure_windows_job(spark, source_dir), supplier_keywords(_suppliers(spark, source_dir))
+    )
+
+
 def alternative_suppliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event, the five companies sharing most keywords with its exposed shipments."""
     return alternative_suppliers(
