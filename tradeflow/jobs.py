@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "exposure_by_severity": exposure.exposure_by_severity_job,
     "exposure_by_week": exposure.exposure_by_week_job,
     "exposure_by_region": exposure.exposure_by_region_job,
+    "exposure_by_industry": exposure.exposure_by_industry_job,
     "import_tokens": keywords.import_tokens_job,
     "supplier_tokens": keywords.supplier_tokens_job,
     "supplier_columns_renamed": keywords.supplier_columns_renamed_job,

@@ -198,27 +198,38 @@ def exposure_by_severity(exposure: DataFrame) -> DataFrame:
     )
 
 
-# Separators of the affected-regions lists in bulletins.
+# Separators of the affected-regions and affected-industries lists in bulletins.
 REGION_SEPARATOR = "; |, "
 
 
-def exposure_by_region(exposure: DataFrame) -> DataFrame:
-    """Per region named in the first bulletins' affected-regions lists
-    (split at '; ' and ', '; empty names dropped): distinct exposed events,
-    distinct exposed bills (master and house both present) and exposure rows."""
-    region = F.explode(F.split("regions_potentially_affected", REGION_SEPARATOR, -1)).alias("region")
+def exposure_by_listed(exposure: DataFrame, column: str, name: str) -> DataFrame:
+    """Per item named in the first bulletins' ``column`` list (split at '; '
+    and ', '; empty names dropped), as column ``name``: distinct exposed
+    events, distinct exposed bills (master and house both present) and
+    exposure rows."""
+    item = F.explode(F.split(column, REGION_SEPARATOR, -1)).alias(name)
     bill = F.when(
         F.col("master_bill_of_lading_number").isNotNull() & F.col("house_bill_of_lading_number").isNotNull(),
         F.struct("master_bill_of_lading_number", "house_bill_of_lading_number"),
     )
-    named = exposure.select(region, "event_id", bill.alias("bill")).where(F.col("region") != "")
-    return named.groupBy("region").agg(
+    named = exposure.select(item, "event_id", bill.alias("bill")).where(F.col(name) != "")
+    return named.groupBy(name).agg(
         F.countDistinct("event_id").alias("events"),
         F.countDistinct("bill").alias("bills"),
         F.count(F.lit(1)).alias("exposure_rows"),
     )
 
 
+def exposure_by_region(exposure: DataFrame) -> DataFrame:
+    """Exposure per region named in the bulletins' affected-regions lists."""
+    return exposure_by_listed(exposure, "regions_potentially_affected", "region")
+
+
+def exposure_by_industry(exposure: DataFrame) -> DataFrame:
+    """Exposure per industry named in the bulletins' affected-industries lists."""
+    return exposure_by_listed(exposure, "industries_potentially_affected", "industry")
+
+
 def exposure_by_week(windows: DataFrame) -> DataFrame:
     """Per week (starting Monday) of the events' anchor dates: events with any
     exposure, exposed (event, shipment) pairs and their declared value."""
@@ -298,6 +309,11 @@ def exposure_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return exposure_by_region(disruption_exposure_job(spark, source_dir))
 
 
+def exposure_by_industry_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per affected industry of the bulletins: exposed events, bills and exposure rows."""
+    return exposure_by_industry(disruption_exposure_job(spark, source_dir))
+
+
 def exposure_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per week of the anchor dates: exposed events, shipments and declared value."""
     return exposure_by_week(exposure_windows_job(spark, source_dir))
