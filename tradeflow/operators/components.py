@@ -1,13 +1,14 @@
-"""Connected components over membership edges, without materializing pairs.
-
-Entities (for example company names) are linked when they share a group (for
-example an address). Emitting every pair of entities inside a group would be
-quadratic in the group's size, so the graph is kept bipartite instead:
-entity - group edges only. Labels propagate by minimum in alternating
-aggregates (entity -> group -> entity) with pointer jumping on the entity
-labels, until no label changes. Each round's labels are checkpointed into the
-shared checkpoint folder, which keeps the plan short and survives lost
-executors.
+"""Connected components over links and over shared groups.
+
+:func:`link_components` alternates two rewrites of the link set, "large star"
+and "small star": every node's greater neighbours, then its lesser ones, are
+linked to the least node in reach. The links shrink to one star per component
+in a number of rounds that grows with the logarithm of its size, whatever its
+shape. No pairs are made, and a node with many links is split by adaptive
+skew-join handling, because the null-safe join gives both sides an exchange.
+
+Each round is written to the shared checkpoint folder, which keeps the plan
+short and survives lost executors.
 """
 
 from __future__ import annotations
@@ -18,44 +19,50 @@ from pyspark.sql import functions as F
 from .lineage import cut_lineage
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str, group: str, max_rounds: int = 64
-) -> DataFrame:
+def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """``(a, b, m)``: each link with the least node known for its ``a``."""
+    return links.join(least.withColumnRenamed("a", "of"), F.col("a").eqNullSafe(F.col("of"))).select("a", "b", "m")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    greater = _with_least(both, least).where("b > a")
+    return greater.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    lesser = _with_least(links, least).where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return lesser.unionAll(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links(a, b)`` except each
+    component's least node, which names the component. Links are undirected;
+    nulls and links of a node to itself are ignored."""
+    links = cut_lineage(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    state = None
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        state = now
+        links = cut_lineage(_small_star(_large_star(links)))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: str) -> DataFrame:
     """``(node, component)`` for every row of ``nodes`` (a one-column frame of
-    distinct node ids). ``edges`` holds distinct ``(node, group)`` pairs.
-    ``component`` is the least node id of the node's connected component.
+    distinct node ids), where nodes are linked when they share a group.
+    ``edges`` holds ``(node, group)`` pairs. ``component`` is the least node id
+    of the node's connected component. Within a group every node is linked to
+    the group's least node only.
     """
-    edges = cut_lineage(edges.select(node, group).distinct())
-    labels = cut_lineage(nodes.select(node, F.col(node).alias("label")))
-    for _ in range(max_rounds):
-        group_label = (
-            edges.join(labels, node, "inner").groupBy(group).agg(F.min("label").alias("label"))
-        )
-        from_groups = (
-            edges.join(group_label, group, "inner").groupBy(node).agg(F.min("label").alias("via"))
-        )
-        merged = (
-            labels.join(from_groups, node, "left")
-            .select(node, F.least("label", F.coalesce("via", "label")).alias("label"))
-        )
-        # Pointer jumping: adopt the label of one's label when it is smaller.
-        jumped = (
-            merged.alias("a")
-            .join(merged.alias("b"), F.col("a.label") == F.col(f"b.{node}"), "left")
-            .select(
-                F.col(f"a.{node}").alias(node),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        )
-        new_labels = cut_lineage(jumped)
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), node, "inner")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    edges = cut_lineage(edges.select(F.col(node).alias("a"), F.col(group).alias("g")).distinct())
+    least = edges.groupBy(F.col("g").alias("of")).agg(F.min("a").alias("b"))
+    named = link_components(edges.join(least, F.col("g").eqNullSafe(F.col("of"))).select("a", "b"))
+    return nodes.join(named, F.col(node).eqNullSafe(F.col("node")), "left").select(
+        nodes[node], F.coalesce("component", nodes[node]).alias("component")
+    )
