@@ -28,7 +28,7 @@ _CODES = 0x30000
 _BLANK, _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(6)
 
 # Words remembered before the memory starts anew.
-_MOST_WORDS = 2_000_000
+_MOST_WORDS = 400_000
 
 
 @lru_cache(maxsize=1)
