@@ -12,11 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text as the feeds write it: optional sign, digits with an optional
-# fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# fraction, or a bare fraction. Nothing may follow, not even a line feed, which
+# "$" would allow.
+DECIMAL_TEXT = r"(?s)^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)(?!.)"
 
 # ISO calendar date text.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?!.)"
 
 
 def _as_column(c) -> Column:
@@ -43,10 +44,10 @@ def _strict(c: Column, parsed: Column, what: str) -> Column:
 
 
 def parse_double(name: str, on_error: str = "error") -> Column:
-    """Read text column ``name`` as double; ``on_error`` is "error" (a present
-    value Spark cannot read as a number fails the job) or "null" (such a value
-    becomes NULL). Use :func:`try_double` to accept only plain decimal text."""
-    parsed = F.col(name).try_cast("double")
+    """Read decimal text column ``name`` as double; ``on_error`` is "error" (any
+    other present value, such as 'NaN' or '12d', fails the job) or "null" (such
+    a value becomes NULL)."""
+    parsed = try_double(name)
     if on_error == "null":
         return parsed
     return _strict(F.col(name), parsed, f"{name} as a number")
@@ -70,9 +71,9 @@ def parse_columns(df, doubles=(), dates=(), on_error: str = "error"):
 def strict_double_sql(name: str) -> str:
     """SQL form of :func:`parse_double` with ``on_error="error"``."""
     return (
-        f"CASE WHEN {name} IS NOT NULL AND TRY_CAST({name} AS DOUBLE) IS NULL "
-        f"THEN raise_error(concat('cannot read {name} as a number: ', {name})) "
-        f"ELSE TRY_CAST({name} AS DOUBLE) END"
+        f"CASE WHEN {name} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {name} RLIKE '{DECIMAL_TEXT}' THEN TRY_CAST({name} AS DOUBLE) "
+        f"ELSE raise_error(concat('cannot read {name} as a number: ', {name})) END"
     )
 
 

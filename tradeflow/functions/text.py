@@ -1,7 +1,7 @@
 """Keyword tokenizers for the import and supplier catalogs.
 
-Both are built from JVM string and array functions (``split``,
-``regexp_replace``, ``transform``), so they stay inside whole-stage codegen.
+Both clean the whole text first and split it last, with built-in string
+functions only, so they stay inside whole-stage codegen.
 
 Two different rules are kept on purpose, because the two catalogs are
 tokenized differently:
@@ -48,8 +48,7 @@ def join_text(a, b) -> Column:
 def space_tokens(text) -> Column:
     """Import keyword tokens: pieces between single spaces, commas deleted,
     lower-cased; empty pieces kept; NULL text gives NULL."""
-    pieces = F.split(_as_column(text), " ", -1)
-    return F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, ",", "")))
+    return F.split(F.lower(F.replace(_as_column(text), F.lit(","), F.lit(""))), " ", -1)
 
 
 def punctuation_tokens(headline, keywords) -> Column:
@@ -59,5 +58,4 @@ def punctuation_tokens(headline, keywords) -> Column:
     delimited = F.regexp_replace(
         F.regexp_replace(text, PUNCTUATION_DELIMITER, PIECE_SEPARATOR), " ", PIECE_SEPARATOR
     )
-    pieces = F.split(delimited, r"\|", -1)
-    return F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, WHITESPACE_RUN, " ")))
+    return F.split(F.lower(F.regexp_replace(delimited, WHITESPACE_RUN, " ")), r"\|", -1)

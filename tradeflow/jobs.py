@@ -10,6 +10,7 @@ dataset per raw source (``imports.parquet``, ``party.parquet``, ...).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,12 +105,17 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--output", help="write the result as Parquet here instead")
     parser.add_argument("--sql", help="for read_only_query: the SQL to run over the published datasets")
+    parser.add_argument(
+        "--as-of", type=dt.datetime.fromisoformat, help="for shipment_metrics_refresh: the audit time instead of now"
+    )
     args = parser.parse_args(argv)
     from .session import build_session
 
     spark = build_session(app_name=f"tradeflow-{args.job}")
     if args.job == "read_only_query" and args.sql:
         df = adhoc.read_only_query_job(spark, args.source_dir, args.sql)
+    elif args.job == "shipment_metrics_refresh":
+        df = metrics.shipment_metrics_refresh_job(spark, args.source_dir, args.as_of)
     else:
         df = JOBS[args.job](spark, args.source_dir)
     if args.output:

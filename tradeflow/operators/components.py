@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .lineage import cut_lineage
+from .lineage import stored
 
 
 def _with_least(links: DataFrame, least: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def link_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links(a, b)`` except each
     component's least node, which names the component. Links are undirected;
     nulls and links of a node to itself are ignored."""
-    links = cut_lineage(
+    links = stored(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = None
@@ -50,7 +50,7 @@ def link_components(links: DataFrame) -> DataFrame:
         if now == state or now[0] == 0:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = now
-        links = cut_lineage(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: str) -> DataFrame:
@@ -60,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, group: s
     of the node's connected component. Within a group every node is linked to
     the group's least node only.
     """
-    edges = cut_lineage(edges.select(F.col(node).alias("a"), F.col(group).alias("g")).distinct())
+    edges = stored(edges.select(F.col(node).alias("a"), F.col(group).alias("g")).distinct())
     least = edges.groupBy(F.col("g").alias("of")).agg(F.min("a").alias("b"))
     named = link_components(edges.join(least, F.col("g").eqNullSafe(F.col("of"))).select("a", "b"))
     return nodes.join(named, F.col(node).eqNullSafe(F.col("node")), "left").select(

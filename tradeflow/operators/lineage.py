@@ -7,6 +7,8 @@ loses a result that later stages depend on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +32,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a reliable checkpoint and return the stored copy."""
     shared_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet into the shared checkpoint folder and read
+    back, so later jobs neither recompute it nor depend on one executor. Unlike
+    a checkpoint it is compressed, read by column, and carries nothing of the
+    plan that made it, which matters in loops. The files stay until that folder
+    is cleared."""
+    spark = df.sparkSession
+    path = f"{shared_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

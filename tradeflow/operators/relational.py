@@ -91,6 +91,16 @@ def match_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.where(present).join(right.where(present), list(keys), "inner")
 
 
+def with_key_in(df: DataFrame, keys: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` is among ``keys`` ("left_semi") or not ("left_anti").
+
+    ``keys`` is mostly an aggregate, already partitioned by the key. The
+    null-safe match makes Spark shuffle both sides all the same, which lets
+    adaptive execution split a key that holds a large share of the rows.
+    """
+    return df.join(keys.select(F.col(key).alias("__key")), F.col(key).eqNullSafe(F.col("__key")), how)
+
+
 def match_on_parent(
     left: DataFrame, right: DataFrame, parent: str, child: str
 ) -> DataFrame:
@@ -98,10 +108,10 @@ def match_on_parent(
     left row of the parent with every right row of the parent, whatever the
     right row's child. The left child column is kept, the right one dropped."""
     parents = childless_keys(left, parent, child).where(F.col(parent).isNotNull())
-    chosen = left.join(parents, parent, "left_semi")
+    chosen = with_key_in(left.where(F.col(child).isNull()), parents, parent)
     # Only right rows of those parents can pair; drop the rest before the
     # join's shuffle.
-    partners = right.drop(child).join(parents, parent, "left_semi")
+    partners = with_key_in(right.drop(child), parents, parent)
     return chosen.join(partners, parent, "inner")
 
 

@@ -46,16 +46,28 @@ class RefusedQuery(ValueError):
 
 def publish_datasets(spark: SparkSession, source_dir: str) -> None:
     """Register the sources and make every published dataset available:
-    views are (re)published, stored tables are built when missing."""
+    views are (re)published, stored tables are built when missing or when their
+    present version comes from another source."""
     catalog.register_sources(spark, source_dir)
     parties.publish_shipment_parties(spark)
     exposure.publish_disruption_exposure(spark)
-    if not store.table_exists(spark, catalog.ANALYTICS, metrics.METRICS_TABLE):
-        metrics.refresh_shipment_metrics(spark)
-    if not store.table_exists(spark, catalog.HARMONIZED, keywords.IMPORT_CATALOG):
-        keywords.reload_import_keywords(spark, catalog.raw_table(spark, "imports"))
-    if not store.table_exists(spark, catalog.HARMONIZED, keywords.SUPPLIER_CATALOG):
-        keywords.reload_supplier_keywords(spark, catalog.raw_table(spark, "suppliers"))
+    builders = (
+        (catalog.ANALYTICS, metrics.METRICS_TABLE, lambda: metrics.refresh_shipment_metrics(spark)),
+        (
+            catalog.HARMONIZED,
+            keywords.IMPORT_CATALOG,
+            lambda: keywords.reload_import_keywords(spark, catalog.raw_table(spark, "imports")),
+        ),
+        (
+            catalog.HARMONIZED,
+            keywords.SUPPLIER_CATALOG,
+            lambda: keywords.reload_supplier_keywords(spark, catalog.raw_table(spark, "suppliers")),
+        ),
+    )
+    for layer, name, build in builders:
+        if not store.built_from(spark, layer, name, source_dir):
+            build()
+            store.remember_source(spark, layer, name, source_dir)
 
 
 def expose_for_queries(spark: SparkSession) -> None:
@@ -67,7 +79,7 @@ def expose_for_queries(spark: SparkSession) -> None:
 def _describe(spark: SparkSession, name: str, layer: str, sample_rows: int) -> DataFrame:
     df = spark.table(catalog.qualified(layer, name))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-    samples = df.limit(sample_rows).select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("j"))
+    samples = df.limit(sample_rows).select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
     return samples.agg(F.collect_list("j").alias("sample_rows")).select(
         F.lit(name).alias("table_name"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),

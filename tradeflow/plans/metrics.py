@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.casts import parse_double
 from ..functions.metrics import kg_to_pounds, price_per_unit, register_functions
+from ..operators.lineage import cut_lineage
 from ..operators.relational import null_safe_match
 from ..sources import catalog, store
 from ..sources.tables import BILL_KEY, read_source
@@ -59,12 +60,6 @@ METRICS_SCHEMA = T.StructType(
 
 METRICS_COLUMNS = tuple(f.name for f in METRICS_SCHEMA.fields)
 
-# Audit times of the default refresh and of the earlier table an upsert
-# starts from, and the filing cut-off of that earlier table.
-DEFAULT_AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
-EARLIER_AS_OF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-EARLIER_FILINGS_BEFORE = dt.date(2024, 7, 1)
-
 
 @dataclass
 class RefreshResult:
@@ -77,9 +72,11 @@ class RefreshResult:
     rows: DataFrame | None = None
 
 
-def add_metrics(shipment_parties: DataFrame, as_of: dt.datetime) -> DataFrame:
+def add_metrics(shipment_parties: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Shipment parties plus unit price, weight in pounds (every weight read as
-    kilograms) and the audit time, in the declared column order."""
+    kilograms) and the audit time (now unless given), in the declared column
+    order."""
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     rows = shipment_parties.withColumns(
         {
             PRICE: price_per_unit("estimated_shipment_value", "manifest_quantity"),
@@ -141,7 +138,7 @@ def store_metrics(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, int]
     return store.replace_table_counted(spark, rows, catalog.ANALYTICS, METRICS_TABLE)
 
 
-def refresh_shipment_metrics(spark: SparkSession, as_of: dt.datetime = DEFAULT_AS_OF) -> RefreshResult:
+def refresh_shipment_metrics(spark: SparkSession, as_of: dt.datetime | None = None) -> RefreshResult:
     """Rebuild the metrics table from the published shipment-parties view."""
     rows = add_metrics(publish_shipment_parties(spark), as_of)
     stored, n = store_metrics(spark, rows)
@@ -157,7 +154,9 @@ def earlier_metrics(spark: SparkSession, before: dt.date, as_of: dt.datetime) ->
 
 
 def upsert_shipment_metrics(spark: SparkSession, fresh: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Upsert ``fresh`` metric rows into the stored table and return it."""
+    """Upsert ``fresh`` metric rows into the stored table and return it. They are
+    computed once: both their keys and the rows come from one written copy."""
+    fresh = cut_lineage(fresh)
     store.ensure_table(spark, catalog.ANALYTICS, METRICS_TABLE, METRICS_SCHEMA)
     current = spark.table(catalog.qualified(catalog.ANALYTICS, METRICS_TABLE))
     merged = upsert_rows(current, fresh, null_safe=null_safe)
@@ -230,16 +229,19 @@ def sql_functions_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return sql_functions_frame(spark)
 
 
-def shipment_metrics_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild and store the shipment-metrics table; return the stored rows."""
+def shipment_metrics_refresh_job(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild and store the shipment-metrics table, stamped with the audit time
+    ``as_of`` (now unless given); return the stored rows."""
     _register(spark, source_dir)
-    return refresh_shipment_metrics(spark, DEFAULT_AS_OF).rows
+    return refresh_shipment_metrics(spark, as_of).rows
 
 
 def metrics_frame_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The refresh's rows without storing them (for reports)."""
     _register(spark, source_dir)
-    return add_metrics(publish_shipment_parties(spark), DEFAULT_AS_OF)
+    return add_metrics(publish_shipment_parties(spark))
 
 
 def metrics_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,10 @@ Plan shape (at any scale):
 * Masters without house bills are found from the per-bill latest-date
   aggregate (one row per master and house), so imports are not scanned and
   shuffled again for them: a master's set of house numbers is the same before
-  and after keeping the latest filings.
+  and after keeping the latest filings. Only imports without a house
+  number can belong to them.
+* Joins with a set of masters are null-safe, so that both sides are shuffled and
+  a master with a large share of the rows is split over tasks.
 * Text numbers and dates are converted on the import side before the joins;
   a present value that does not parse fails the job.
 """
@@ -32,6 +35,7 @@ from ..operators.relational import (
     match_on_keys,
     match_on_parent,
     union_distinct,
+    with_key_in,
 )
 from ..sources import catalog
 from ..sources.tables import BILL_KEY, read_source
@@ -155,17 +159,14 @@ def unmatched_imports(imports: DataFrame, party: DataFrame) -> DataFrame:
     fallback_masters = (
         childless_masters(imports).where(F.col(MASTER).isNotNull()).join(party_masters, MASTER, "left_semi")
     )
-    return (
-        li.join(party_bills, [MASTER, HOUSE], "left_anti")
-        .join(fallback_masters, MASTER, "left_anti")
-        .select(*li.columns)
-    )
+    unpaired = li.join(party_bills, [MASTER, HOUSE], "left_anti")
+    return with_key_in(unpaired, fallback_masters, MASTER, "left_anti").select(*li.columns)
 
 
 def orphan_parties(imports: DataFrame, party: DataFrame) -> DataFrame:
     """Party rows whose master is NULL or appears in no imports row."""
     masters = imports.where(F.col(MASTER).isNotNull()).select(MASTER).distinct()
-    return party.join(masters, MASTER, "left_anti").select(*party.columns)
+    return with_key_in(party, masters, MASTER, "left_anti").select(*party.columns)
 
 
 def filing_versions(imports: DataFrame) -> DataFrame:
@@ -253,12 +254,12 @@ house_pairs AS (
 ),
 fallback_parties AS (
   SELECT p.* FROM latest_parties p
-  LEFT SEMI JOIN childless_masters c ON p.{MASTER} = c.{MASTER}
+  LEFT SEMI JOIN childless_masters c ON p.{MASTER} <=> c.{MASTER}
 ),
 master_pairs AS (
   SELECT i.*, {party_cols}
-  FROM typed_imports i
-  LEFT SEMI JOIN childless_masters c ON i.{MASTER} = c.{MASTER}
+  FROM (SELECT * FROM typed_imports WHERE {HOUSE} IS NULL) i
+  LEFT SEMI JOIN childless_masters c ON i.{MASTER} <=> c.{MASTER}
   JOIN fallback_parties p ON i.{MASTER} = p.{MASTER}
 )
 SELECT * FROM house_pairs

@@ -1,6 +1,6 @@
 """The refresh entry point: rebuild every stored dataset in order.
 
-Each dataset is refreshed on its own; a failure is reported and leaves that
+Each dataset registers its sources and is refreshed on its own; a failure is reported and leaves that
 dataset's previous table in place without stopping the others.
 """
 
@@ -18,16 +18,19 @@ log = logging.getLogger(__name__)
 REPORT_SCHEMA = "dataset string, status string, row_count bigint"
 
 
-def _metrics(spark):
+def _metrics(spark, source_dir):
+    catalog.register_sources(spark, source_dir, names=("imports", "party"), optional=())
     return metrics.refresh_shipment_metrics(spark).row_count
 
 
-def _import_catalog(spark):
+def _import_catalog(spark, source_dir):
+    catalog.register_sources(spark, source_dir, names=("imports",), optional=())
     rows = keywords.import_keywords(catalog.raw_table(spark, "imports"))
     return keywords.reload_catalog(spark, rows, keywords.IMPORT_CATALOG)[1]
 
 
-def _supplier_catalog(spark):
+def _supplier_catalog(spark, source_dir):
+    catalog.register_sources(spark, source_dir, names=("suppliers",), optional=())
     rows = keywords.supplier_keywords(catalog.raw_table(spark, "suppliers"))
     return keywords.reload_catalog(spark, rows, keywords.SUPPLIER_CATALOG)[1]
 
@@ -41,11 +44,10 @@ STEPS = (
 
 def refresh_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the three refreshes and report ``(dataset, status, row_count)``."""
-    catalog.register_sources(spark, source_dir, names=("imports", "party", "suppliers"), optional=())
     report = []
     for name, step in STEPS:
         try:
-            report.append((name, "ok", step(spark)))
+            report.append((name, "ok", step(spark, source_dir)))
         except Exception:
             log.exception("refresh of %s failed; its previous table is kept", name)
             report.append((name, "failed", None))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import OPTIONAL_SOURCE_NAMES, REQUIRED_COLUMNS, SOURCE_NAMES, require_columns, source_path
+from .tables import OPTIONAL_SOURCE_NAMES, REQUIRED_COLUMNS, SOURCE_NAMES, require_columns, snake_case, source_path
 
 RAW = "raw"
 HARMONIZED = "harmonized"
@@ -65,7 +65,9 @@ def register_sources(spark: SparkSession, source_dir: str, names=SOURCE_NAMES, o
         if name not in names and not path_exists(spark, path):
             continue
         register_source(spark, RAW, name, path)
-        require_columns(spark.table(qualified(RAW, name)), REQUIRED_COLUMNS.get(name, ()), name)
+        # Display names ("Product Headline") stay as they are in the view.
+        found = spark.table(qualified(RAW, name))
+        require_columns(found.toDF(*map(snake_case, found.columns)), REQUIRED_COLUMNS.get(name, ()), name)
         registered.append(name)
     return registered
 

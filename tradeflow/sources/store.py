@@ -52,6 +52,20 @@ def _describe(spark: SparkSession, layer: str, name: str) -> dict[str, str]:
     return {r[0]: r[1] for r in rows if r[0]}
 
 
+def remember_source(spark: SparkSession, layer: str, name: str, source_dir: str) -> None:
+    """Note on ``layer.name`` that its present version was built from ``source_dir``."""
+    built = f"{_describe(spark, layer, name)['Location']} from {source_dir}".replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {qualified(layer, name)} SET TBLPROPERTIES ('built' = '{built}')")
+
+
+def built_from(spark: SparkSession, layer: str, name: str, source_dir: str) -> bool:
+    """Whether the present version of ``layer.name`` is noted as built from ``source_dir``."""
+    if not table_exists(spark, layer, name):
+        return False
+    noted = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(layer, name)}").collect()}
+    return noted.get("built") == f"{_describe(spark, layer, name)['Location']} from {source_dir}"
+
+
 def bind_partitioned_table(
     spark: SparkSession, layer: str, name: str, schema: T.StructType, partition: str, partition_type: str, base: str
 ) -> tuple[str, bool]:
