@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..operators.lineage import shared_checkpoint_dir
-
+from ..operators.lineage import stored
 
-def stored(df: DataFrame) -> DataFrame:
-    """``df`` written as Parquet into the shared checkpoint folder and read
-    back, so later jobs neither recompute it nor depend on one executor. The
-    files stay until that folder is cleared."""
-    spark = df.sparkSession
-    path = f"{shared_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["row_key", "stored"]
 
 
 def row_key(identifier: str, text: str) -> Column:
