@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.sizing import broadcast_if_small
 from .tables import stored
 
 BUCKET_BYTES = 32 << 20
@@ -50,13 +51,14 @@ def shuffle_into_shards(
 
     schema = scattered.select("document", "bucket").schema.add("place", "long")
     written = stored(scattered.groupBy("bucket").applyInArrow(shuffled, schema))
-    # One row per bucket.
+    # One row per bucket, so that the records need no further shuffle.
     before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         written.groupBy(F.col("bucket").alias("of"))
         .count()
         .select("of", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     )
+    starts, _ = broadcast_if_small(stored(starts))
     position = F.col("start") + F.col("place")
     return written.join(starts, F.col("bucket") == F.col("of")).select(
         "document",
