@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tradeflow.functions.messages import accepts_query, is_write_statement, sql_fence_text
+from tradeflow.functions.messages import is_write_statement, query_gate, sql_fence_text
 from tradeflow.functions.metrics import kg_to_pounds, price_per_unit, register_functions
 from tradeflow.functions.text import punctuation_tokens, space_tokens
 from tradeflow.operators.ordinal import with_ordinal
@@ -188,12 +188,20 @@ def test_punctuation_tokens(spark, headline, keywords, tokens):
         ("SHOW TABLES", False, False),
         ("select 1;;  ", False, True),
         ("-- note\nWITH a AS (SELECT 1) SELECT * FROM a", False, True),
+        ("WITH z AS (INSERT INTO t SELECT 1 RETURNING *) SELECT * FROM z", False, False),
+        ("FROM s INSERT OVERWRITE TABLE t SELECT *", False, False),
+        ("WITH a AS (SELECT 1) DELETE FROM t", False, False),
+        ("SELECT 'a; drop table t', \"it's\" FROM t", False, True),
+        ("SELECT 'it\\'s; fine' -- a; b\nFROM t", False, True),
+        ("SELECT 'open FROM t", False, False),
+        ("SELECT a FROM t LATERAL VIEW explode(b) c AS a WHERE a RLIKE 'x'", False, True),
+        ("SELECT", False, False),
     ],
 )
 def test_statement_screening(spark, text, flagged, accepted):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(is_write_statement("t")).first()[0] is flagged
-    assert accepts_query(text) is accepted
+    assert df.select(query_gate("t")).first()[0] is accepted
 
 
 @pytest.mark.parametrize(

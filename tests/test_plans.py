@@ -56,10 +56,9 @@ def test_band_join_is_an_equi_join(spark, sf0001):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
-def test_query_gate_parses_each_text_once_in_arrow_batches(spark, sf0001):
+def test_query_gate_stays_in_the_jvm(spark, sf0001):
     plan = _plan(JOBS["query_gate"](spark, sf0001))
-    assert "ArrowEvalPython" in plan
-    assert "BatchEvalPython" not in plan
+    assert "EvalPython" not in plan
 
 
 def test_top_companies_are_limited_before_the_shuffle(spark, sf0001):

@@ -18,6 +18,9 @@ from .sizing import broadcast_if_small
 
 BAND_DAY = "__band_day"
 
+# Parts that each day's facts are split into when the anchors are not broadcast.
+DAY_PARTS = 16
+
 
 def band_days(anchor_date: Column, before: int = 1, after: int = 1) -> Column:
     """The calendar days from ``before`` days before to ``after`` days after."""
@@ -48,7 +51,8 @@ def date_band_join(
     With ``distinct_facts`` the facts are de-duplicated after the band filter,
     so only facts that can match are shuffled for the distinct. The expanded
     anchors are broadcast when they measure small; otherwise the join shuffles
-    on the day and adaptive execution splits heavy days.
+    on the day and one of ``DAY_PARTS`` parts of its facts, because there are
+    few days and all of them are heavy.
     """
     expanded = expand_anchors(anchors, anchor, before, after)
     days = expanded.select(BAND_DAY).distinct()
@@ -56,5 +60,9 @@ def date_band_join(
     candidates = keyed.join(F.broadcast(days), BAND_DAY, "left_semi")
     if distinct_facts:
         candidates = candidates.distinct()
-    side, _ = broadcast_if_small(expanded)
-    return side.join(candidates, BAND_DAY, "inner").drop(BAND_DAY)
+    side, small = broadcast_if_small(expanded)
+    if small:
+        return side.join(candidates, BAND_DAY, "inner").drop(BAND_DAY)
+    side = side.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(DAY_PARTS - 1))))
+    part = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(DAY_PARTS)).cast("int")
+    return side.join(candidates.withColumn("__part", part), [BAND_DAY, "__part"], "inner").drop(BAND_DAY, "__part")

@@ -3,7 +3,7 @@
 * :func:`table_context` describes each published dataset (schema and three
   sample rows) for whoever writes SQL against them.
 * :func:`read_only_query` runs a caller's SQL only if it is a single query
-  that writes nothing. The text must pass :func:`accepts_query` and Spark's
+  that writes nothing. The text must pass :func:`query_gate` and Spark's
   own parser must read it as a query (``DESCRIBE QUERY``); anything else is
   refused before ``spark.sql`` can run a command.
 
@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import accepts_query, statement_body
+from ..functions.messages import query_gate, statement_body
 from ..sources import catalog, store
 from ..sources.tables import SOURCE_NAMES
 from . import exposure, keywords, metrics, parties
@@ -98,7 +98,8 @@ def table_context(spark: SparkSession, tables=PUBLISHED, sample_rows: int = SAMP
 def check_read_only(spark: SparkSession, sql: str) -> str:
     """The statement body of ``sql`` if it is one read-only query; raises
     :class:`RefusedQuery` otherwise."""
-    if not accepts_query(sql):
+    gate = spark.sql("SELECT :text AS text", args={"text": sql}).select(query_gate("text"))
+    if not gate.first()[0]:
         raise RefusedQuery("only a single read-only query may run")
     body = statement_body(sql)
     try:

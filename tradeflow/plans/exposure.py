@@ -12,11 +12,11 @@ days some event covers (see :mod:`tradeflow.operators.bands`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.casts import parse_double, parse_iso_date, strict_date_sql
-from ..operators.bands import date_band_join
+from ..operators.bands import BAND_DAY, date_band_join, expand_anchors
 from ..operators.relational import rows_at_extreme
 from ..sources import catalog
 from ..sources.tables import read_source
@@ -66,6 +66,8 @@ SHIPMENT_OUTPUT = tuple(
 
 EXPOSURE_VIEW = "flat_imports_events"
 
+ANCHOR_DATE = "anchor_date"
+
 
 def event_spans(disruptions: DataFrame) -> DataFrame:
     """Per event: earliest publication and latest update, ignoring NULLs."""
@@ -165,79 +167,140 @@ def publish_disruption_exposure(spark: SparkSession) -> DataFrame:
     return catalog.publish_view(spark, catalog.HARMONIZED, EXPOSURE_VIEW, sql)
 
 
-def exposure_by_event(windows: DataFrame) -> DataFrame:
+def dated_events(disruptions: DataFrame) -> DataFrame:
+    """Event spans with their anchor date. Events of one date share their
+    shipments, so reports aggregate shipments once per date and meet the
+    events only afterwards."""
+    spans = event_spans(disruptions).where(F.col("event_last_update_date").isNotNull())
+    return spans.withColumn(ANCHOR_DATE, F.to_date("event_last_update_date"))
+
+
+def dated_exposure(events: DataFrame, imports: DataFrame, days: int = 1) -> DataFrame:
+    """Each anchor date with every distinct shipment due within ``days`` of it:
+    at most ``2 * days + 1`` rows a shipment, however many events there are."""
+    return date_band_join(
+        events.select(ANCHOR_DATE).distinct(),
+        imports.select(*SHIPMENT_COLUMNS),
+        anchor=ANCHOR_DATE,
+        fact_day=parse_iso_date("estimated_arrival_date"),
+        before=days,
+        after=days,
+        distinct_facts=True,
+    )
+
+
+def exposed_shipments(events: DataFrame, imports: DataFrame, days: int = 1) -> DataFrame:
+    """The import rows due within ``days`` of any event's anchor date."""
+    covered = expand_anchors(events, ANCHOR_DATE, days, days).select(BAND_DAY).distinct()
+    keyed = imports.withColumn(BAND_DAY, parse_iso_date("estimated_arrival_date"))
+    return keyed.join(F.broadcast(covered), BAND_DAY, "left_semi").drop(BAND_DAY)
+
+
+def _bulletin_events(disruptions: DataFrame, events: DataFrame) -> DataFrame:
+    """The first bulletins of the events, with the anchor date."""
+    return first_bulletins(disruptions).join(events.select("event_id", ANCHOR_DATE), "event_id")
+
+
+def exposure_by_event(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
     """Per event: exposed shipments, distinct masters and declared value."""
-    return windows.groupBy("event_id").agg(
+    events = dated_events(disruptions)
+    totals = dated_exposure(events, imports).groupBy(ANCHOR_DATE).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.countDistinct("master_bill_of_lading_number").alias("masters"),
         F.sum(parse_double("estimated_shipment_value")).alias("total_value"),
     )
+    return events.join(totals, ANCHOR_DATE).select("event_id", "shipments", "masters", "total_value")
 
 
-def exposure_by_port(exposure: DataFrame) -> DataFrame:
+def exposure_by_port(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
     """Per port of unlading and event type: distinct events and masters."""
-    return exposure.groupBy("port_of_unlading", "event_type").agg(
-        F.countDistinct("event_id").alias("events"),
-        F.countDistinct("master_bill_of_lading_number").alias("masters"),
+    events = dated_events(disruptions)
+    typed = _bulletin_events(disruptions, events).select(ANCHOR_DATE, "event_type", "event_id")
+    masters = dated_exposure(events, imports).select(
+        ANCHOR_DATE, "port_of_unlading", "master_bill_of_lading_number"
+    ).distinct()
+    key = ["port_of_unlading", "event_type"]
+    by_master = (
+        masters.join(typed.select(ANCHOR_DATE, "event_type").distinct(), ANCHOR_DATE)
+        .groupBy(*key)
+        .agg(F.countDistinct("master_bill_of_lading_number").alias("masters"))
+    )
+    by_event = (
+        masters.select(ANCHOR_DATE, "port_of_unlading").distinct()
+        .join(typed, ANCHOR_DATE)
+        .groupBy(*key)
+        .agg(F.countDistinct("event_id").alias("events"))
     )
+    return _side_by_side(by_event, by_master, key, ["events", "masters"])
 
 
-def exposure_by_severity(exposure: DataFrame) -> DataFrame:
-    """Per event severity, case-folded and trimmed (bulletins write 'High',
-    'high' and 'HIGH'): distinct exposed events, distinct exposed bills
-    (master and house both present) and exposure rows."""
-    severity = F.lower(F.trim("event_severity")).alias("severity")
+def _side_by_side(left: DataFrame, right: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Two reports with the same keys as one; NULL keys match each other."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy(*key).agg(*[F.max(v).alias(v) for v in values])
+
+
+def exposure_by_label(disruptions: DataFrame, imports: DataFrame, label: Column, name: str) -> DataFrame:
+    """Per ``label`` of the first bulletins, as column ``name``: distinct exposed
+    events, distinct exposed bills (master and house both present) and exposure
+    rows (a shipment counts once for every bulletin and mention)."""
+    events = dated_events(disruptions)
+    labels = _bulletin_events(disruptions, events).select(ANCHOR_DATE, "event_id", label.alias(name))
     bill = F.when(
         F.col("master_bill_of_lading_number").isNotNull() & F.col("house_bill_of_lading_number").isNotNull(),
         F.struct("master_bill_of_lading_number", "house_bill_of_lading_number"),
     )
-    return exposure.groupBy(severity).agg(
-        F.countDistinct("event_id").alias("events"),
-        F.countDistinct(bill).alias("bills"),
-        F.count(F.lit(1)).alias("exposure_rows"),
+    bills = dated_exposure(events, imports).groupBy(ANCHOR_DATE, bill.alias("bill")).agg(F.count(F.lit(1)).alias("n"))
+    by_bill = (
+        bills.join(labels.select(ANCHOR_DATE, name).distinct(), ANCHOR_DATE)
+        .groupBy(name)
+        .agg(F.countDistinct("bill").alias("bills"))
     )
+    by_event = (
+        labels.join(bills.groupBy(ANCHOR_DATE).agg(F.sum("n").alias("n")), ANCHOR_DATE)
+        .groupBy(name)
+        .agg(F.countDistinct("event_id").alias("events"), F.sum("n").alias("exposure_rows"))
+    )
+    return _side_by_side(by_event, by_bill, [name], ["events", "bills", "exposure_rows"])
+
+
+def exposure_by_severity(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
+    """Exposure per event severity, case-folded and trimmed (bulletins write
+    'High', 'high' and 'HIGH')."""
+    return exposure_by_label(disruptions, imports, F.lower(F.trim("event_severity")), "severity")
 
 
 # Separators of the affected-regions and affected-industries lists in bulletins.
 REGION_SEPARATOR = "; |, "
 
 
-def exposure_by_listed(exposure: DataFrame, column: str, name: str) -> DataFrame:
-    """Per item named in the first bulletins' ``column`` list (split at '; '
-    and ', '; empty names dropped), as column ``name``: distinct exposed
-    events, distinct exposed bills (master and house both present) and
-    exposure rows."""
-    item = F.explode(F.split(column, REGION_SEPARATOR, -1)).alias(name)
-    bill = F.when(
-        F.col("master_bill_of_lading_number").isNotNull() & F.col("house_bill_of_lading_number").isNotNull(),
-        F.struct("master_bill_of_lading_number", "house_bill_of_lading_number"),
-    )
-    named = exposure.select(item, "event_id", bill.alias("bill")).where(F.col(name) != "")
-    return named.groupBy(name).agg(
-        F.countDistinct("event_id").alias("events"),
-        F.countDistinct("bill").alias("bills"),
-        F.count(F.lit(1)).alias("exposure_rows"),
-    )
+def _listed(column: str) -> Column:
+    """The items of a bulletin's list, without empty ones."""
+    return F.explode(F.filter(F.split(column, REGION_SEPARATOR, -1), lambda item: item != ""))
 
 
-def exposure_by_region(exposure: DataFrame) -> DataFrame:
+def exposure_by_region(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
     """Exposure per region named in the bulletins' affected-regions lists."""
-    return exposure_by_listed(exposure, "regions_potentially_affected", "region")
+    return exposure_by_label(disruptions, imports, _listed("event_regions_potentially_affected"), "region")
 
 
-def exposure_by_industry(exposure: DataFrame) -> DataFrame:
+def exposure_by_industry(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
     """Exposure per industry named in the bulletins' affected-industries lists."""
-    return exposure_by_listed(exposure, "industries_potentially_affected", "industry")
+    return exposure_by_label(disruptions, imports, _listed("event_industries_potentially_affected"), "industry")
 
 
-def exposure_by_week(windows: DataFrame) -> DataFrame:
+def exposure_by_week(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
     """Per week (starting Monday) of the events' anchor dates: events with any
     exposure, exposed (event, shipment) pairs and their declared value."""
-    week = F.to_date(F.date_trunc("week", F.to_date("event_last_update_date"))).alias("anchor_week")
-    return windows.groupBy(week).agg(
+    events = dated_events(disruptions)
+    totals = dated_exposure(events, imports).groupBy(ANCHOR_DATE).agg(
+        F.count(F.lit(1)).alias("shipments"), F.sum(parse_double("estimated_shipment_value")).alias("value")
+    )
+    week = F.to_date(F.date_trunc("week", ANCHOR_DATE)).alias("anchor_week")
+    return events.join(totals, ANCHOR_DATE).groupBy(week).agg(
         F.countDistinct("event_id").alias("events"),
-        F.count(F.lit(1)).alias("exposed_shipments"),
-        F.sum(parse_double("estimated_shipment_value")).alias("total_value"),
+        F.sum("shipments").alias("exposed_shipments"),
+        F.sum("value").alias("total_value"),
     )
 
 
@@ -261,6 +324,10 @@ def exposed_consignees(windows: DataFrame, shipment_parties: DataFrame) -> DataF
 # ---------------------------------------------------------------- jobs
 
 
+def _sources(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_source(spark, source_dir, "disruptions"), read_source(spark, source_dir, "imports")
+
+
 def event_spans_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per disruption event: first publication and last update."""
     return event_spans(read_source(spark, source_dir, "disruptions"))
@@ -278,9 +345,7 @@ def distinct_shipments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exposure_windows_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each event paired with every distinct shipment due within a day of its last update."""
-    return exposure_windows(
-        read_source(spark, source_dir, "disruptions"), read_source(spark, source_dir, "imports")
-    )
+    return exposure_windows(*_sources(spark, source_dir))
 
 
 def disruption_exposure_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -291,32 +356,32 @@ def disruption_exposure_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exposure_by_event_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event: exposed shipments, distinct masters and declared value."""
-    return exposure_by_event(exposure_windows_job(spark, source_dir))
+    return exposure_by_event(*_sources(spark, source_dir))
 
 
 def exposure_by_port_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per port of unlading and event type: exposed events and masters."""
-    return exposure_by_port(disruption_exposure_job(spark, source_dir))
+    return exposure_by_port(*_sources(spark, source_dir))
 
 
 def exposure_by_severity_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per case-folded event severity: exposed events, bills and exposure rows."""
-    return exposure_by_severity(disruption_exposure_job(spark, source_dir))
+    return exposure_by_severity(*_sources(spark, source_dir))
 
 
 def exposure_by_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per affected region of the bulletins: exposed events, bills and exposure rows."""
-    return exposure_by_region(disruption_exposure_job(spark, source_dir))
+    return exposure_by_region(*_sources(spark, source_dir))
 
 
 def exposure_by_industry_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per affected industry of the bulletins: exposed events, bills and exposure rows."""
-    return exposure_by_industry(disruption_exposure_job(spark, source_dir))
+    return exposure_by_industry(*_sources(spark, source_dir))
 
 
 def exposure_by_week_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per week of the anchor dates: exposed events, shipments and declared value."""
-    return exposure_by_week(exposure_windows_job(spark, source_dir))
+    return exposure_by_week(*_sources(spark, source_dir))
 
 
 def exposed_consignees_job(spark: SparkSession, source_dir: str) -> DataFrame:

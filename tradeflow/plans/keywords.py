@@ -16,7 +16,7 @@ from ..functions.text import punctuation_tokens, space_tokens
 from ..operators.ordinal import with_ordinal
 from ..sources import catalog, store
 from ..sources.tables import SUPPLIER_COLUMNS, read_source, snake_case
-from .exposure import exposure_windows_job
+from .exposure import ANCHOR_DATE, dated_events, dated_exposure, exposed_shipments
 
 IMPORT_KEY_COLUMNS = ("run_date", "master_bill_of_lading_number", "house_bill_of_lading_number")
 IMPORT_CATALOG = "imports_product_catalog"
@@ -172,17 +172,20 @@ def supplier_search(suppliers: DataFrame, phrase: str) -> DataFrame:
 
 
 def alternative_suppliers(
-    windows: DataFrame, supplier_catalog: DataFrame, top: int = 5
+    events: DataFrame, imports: DataFrame, supplier_catalog: DataFrame, top: int = 5
 ) -> DataFrame:
     """Per event, the ``top`` companies sharing the most distinct keyword tokens
     with the event's exposed shipments (ties broken by company id).
 
-    Both sides are reduced to distinct (owner, token) first; the per-event
-    ranking uses ``row_number() <= top``, which Spark limits within each task
-    before the shuffle.
+    Events with the same anchor date share their shipments, so companies are
+    ranked once per date and ``events`` (see :func:`.exposure.dated_events`)
+    take the ranking of theirs. Both sides are reduced to distinct (owner,
+    token) first; the ranking uses ``row_number() <= top``, which Spark limits
+    within each task before the shuffle.
     """
-    event_tokens = (
-        windows.select("event_id", F.explode(space_tokens("product_keywords")).alias("token"))
+    date_tokens = (
+        dated_exposure(events, imports)
+        .select(ANCHOR_DATE, F.explode(space_tokens("product_keywords")).alias("token"))
         .where(F.col("token") != "")
         .distinct()
     )
@@ -192,27 +195,27 @@ def alternative_suppliers(
         .distinct()
     )
     shared = (
-        event_tokens.join(company_tokens, "token", "inner")
-        .groupBy("event_id", "company_id")
+        date_tokens.join(company_tokens, "token", "inner")
+        .groupBy(ANCHOR_DATE, "company_id")
         .agg(F.count(F.lit(1)).alias("shared_tokens"))
     )
-    ranking = Window.partitionBy("event_id").orderBy(
+    ranking = Window.partitionBy(ANCHOR_DATE).orderBy(
         F.col("shared_tokens").desc(), F.col("company_id").asc()
     )
+    ranked = shared.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
     return (
-        shared.withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= top)
+        events.join(ranked, ANCHOR_DATE)
         .select("event_id", "company_id", "shared_tokens", F.col("rank").cast("int"))
     )
 
 
-def supplier_concentration(windows: DataFrame, supplier_catalog: DataFrame) -> DataFrame:
+def supplier_concentration(shipments: DataFrame, supplier_catalog: DataFrame) -> DataFrame:
     """Per supplier country: companies and products whose catalog carries at
     least one keyword token of any exposed shipment, to show how concentrated
     the alternative supply is. Exposed tokens are de-duplicated first and
     matched with a semi-join, so no (shipment, product) pairs are formed."""
     exposed = (
-        windows.select(F.explode(space_tokens("product_keywords")).alias("product_keywords"))
+        shipments.select(F.explode(space_tokens("product_keywords")).alias("product_keywords"))
         .where(F.col("product_keywords") != "")
         .distinct()
     )
@@ -344,13 +347,13 @@ def supplier_search_job(spark: SparkSession, source_dir: str, phrase: str = "Ste
 
 def supplier_concentration_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per supplier country: companies and products carrying keywords of exposed shipments."""
-    return supplier_concentration(
-        exposure_windows_job(spark, source_dir), supplier_keywords(_suppliers(spark, source_dir))
-    )
+    events = dated_events(read_source(spark, source_dir, "disruptions"))
+    shipments = exposed_shipments(events, _imports(spark, source_dir))
+    return supplier_concentration(shipments, supplier_keywords(_suppliers(spark, source_dir)))
 
 
 def alternative_suppliers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per event, the five companies sharing most keywords with its exposed shipments."""
-    return alternative_suppliers(
-        exposure_windows_job(spark, source_dir), supplier_keywords(_suppliers(spark, source_dir))
-    )
+    events = dated_events(read_source(spark, source_dir, "disruptions"))
+    offers = supplier_keywords(_suppliers(spark, source_dir))
+    return alternative_suppliers(events, _imports(spark, source_dir), offers)
