@@ -129,12 +129,14 @@ def predict_languages(documents: DataFrame, model: LanguageModel, text: str = "t
     alphabetical order. An empty table gives an empty result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.col(text).alias("text"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"))
+    place = [c.lower() for c in documents.columns].index(text.lower())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            # The text is read inside the struct, so that it is sent only once.
+            texts = batch.column(0).field(place).to_pylist()
             names: list[str] = [UNDETERMINED] * len(texts)
             scores = np.zeros(len(texts))
             judged = [i for i, t in enumerate(texts) if has_letter(t)] if known.languages else []

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import tiktoken
@@ -86,7 +86,7 @@ class WordEncoder:
     """Encodes texts with the vocabulary in the JSON text ``definition``."""
 
     def __init__(self, definition: str):
-        self._whole = Tokenizer.from_str(definition)
+        self._definition = definition
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
         if parts["model"]["type"] != "BPE" or splitter.get("type") != "ByteLevel" or parts.get("normalizer"):
@@ -99,6 +99,11 @@ class WordEncoder:
         self._added = [t["content"] for t in parts.get("added_tokens", [])]
         self._forget()
 
+    @cached_property
+    def _whole(self) -> Tokenizer:
+        """The library's tokenizer, loaded only where a text needs it."""
+        return Tokenizer.from_str(self._definition)
+
     def _forget(self) -> None:
         self._known: dict[int, int] = {}
         self._ids = np.zeros(1 << 20, np.uint32)
