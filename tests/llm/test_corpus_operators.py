@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tradeflow.llm import languages, mixing, shards, simhash, sketches, suffix_dedup, vector_search, warc, word_dedup
 
@@ -222,6 +223,34 @@ def test_sketches(spark):
     assert by[1].edited == rows[0][1][: len(rows[0][1]) - len(rows[0][1]) // 4] + rows[1][1][: len(rows[0][1]) // 4]
 
 
+def test_sketches_of_short_texts(spark):
+    """Short texts are compared exactly, merged sketches are those of both texts
+    together, and a short text is found in a long one that holds it."""
+    words = [f"w{i}" for i in range(3000)]
+    pairs = [(words[i : i + n], words[i : i + n - n // 4] + ["new"] * (n // 4)) for n in range(5, 40) for i in (0, 50, 900)]
+    pairs += [(words[i : i + 12], words) for i in range(0, 2900, 100)] + [(words[:90], words[86:180]), (words[:90], words[86:900])]
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b), " ".join(a + b[4:])) for a, b in pairs], "a string, b string, ab string")
+    for name in ("a", "b", "ab"):
+        frame = sketches.with_sketch(frame, name, f"{name}_sketch")
+    a, b = F.col("a_sketch"), F.col("b_sketch")
+    got = frame.select(
+        sketches.likeness(a, b).alias("likeness"),
+        sketches.containment(a, b).alias("containment"),
+        sketches.merged(a, b).alias("merged"),
+        "ab_sketch",
+    ).collect()
+    shingles = lambda text: {tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4))}
+    for (left, right), r in zip(pairs[:-2], got):
+        one, other = shingles(left), shingles(right)
+        if len(right) < 40:
+            assert r.likeness == len(one & other) / len(one | other)
+            assert r.containment == len(one & other) / len(one)
+        else:
+            assert r.containment in (1, None)
+    assert sum(r.containment == 1 for r in got[105:-2]) >= 27
+    assert all(r.merged == r.ab_sketch for r in got[-2:])
+
+
 def test_empty_tables(spark, empty, scratch):
     assert suffix_dedup.remove_repeated_bytes(empty).count() == 0
     assert word_dedup.remove_repeated_words(empty).count() == 0
