@@ -193,6 +193,32 @@ def test_damaged_archives_keep_their_other_records(packed):
     assert gaps == [(0, 4), (at(2), len(parts[2])), (at(5), len(parts[5]))]
 
 
+@pytest.mark.parametrize("damage", ["cut", "end of data", "overwritten", "checksum"])
+def test_damaged_members_keep_the_records_before_the_damage(damage):
+    """The damage is made for the test."""
+    import gzip
+
+    draw = random.Random(7)
+    records = [warc.record_bytes(i, "http://a", draw.randbytes(90_000), None, "2024-01-01T00:00:00Z") for i in range(5)]
+    member, following = gzip.compress(b"".join(records[:4])), gzip.compress(records[4])
+    kept = [0, 1, 2]
+    if damage == "overwritten":
+        member = member[:-50_000] + b"#" * 40 + member[-49_960:]
+    elif damage == "checksum":
+        member, kept = member[:-8] + b"#" * 8, [0, 1, 2, 3]
+    else:
+        member = member[:-50_000]
+    if damage == "end of data":
+        following = b""
+    found = list(warc.salvage(member + following))
+    sound = [f for f in found if f["kind"] == "record"]
+    assert [f["page_id"] for f in sound] == kept + [4] * bool(following)
+    assert all("damaged" in f["problem"] for f in sound[: len(kept)])
+    (gap,) = [f for f in found if f["kind"] == "gap"]
+    assert gap["offset"] == sound[0]["length"] > 90_000 * len(kept)
+    assert gap["offset"] + gap["length"] == len(member)
+
+
 def test_search_is_exact(spark):
     draw = np.random.default_rng(6)
     vectors = draw.integers(-50, 50, (900, 8))

@@ -10,7 +10,8 @@ a ``response`` record, the others ``revisit`` records that refer to it.
 
 The reader checks every member, header, length and payload digest. After a
 failed check it searches for the next gzip member or version line that is
-valid, goes on from there, and reports the bytes in between as a gap.
+valid, goes on from there, and reports the bytes in between as a gap. Of a
+damaged member with several records, those before the damage are kept.
 """
 
 from __future__ import annotations
@@ -169,15 +170,48 @@ def _records(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
         at = end
 
 
+def _unpacked(data: bytes, at: int, below: float = float("inf")) -> tuple[bytes, int]:
+    """The text of the damaged member at ``at`` as far as it can be unpacked and
+    is shorter than ``below`` bytes, and where its packed bytes end."""
+    unpack, parts, size, step = zlib.decompressobj(31), [], 0, 1 << 16
+    while step and at < len(data):
+        trial = unpack.copy()
+        try:
+            part = trial.decompress(data[at : at + step])
+        except zlib.error:
+            part = None
+        if part is None or size + len(part) >= below:
+            step //= 2
+            continue
+        parts.append(part)
+        unpack, size, at = trial, size + len(part), min(at + step, len(data))
+    return b"".join(parts), at
+
+
+def _before_damage(data: bytes, at: int, cut_off: bool) -> tuple[int, list[tuple[int, int, dict | str]]]:
+    """What the damaged member at ``at`` holds up to its last sound record, and
+    where that ends. The member's own checksum is lost, so unless the data just
+    ends, a payload digest must show that the text was right up to there."""
+    entries = list(_records(_unpacked(data, at)[0]))
+    while entries:
+        last = entries[-1][2]
+        if isinstance(last, dict) and (cut_off or last["payload_digest"] and last["record_type"] != "revisit"):
+            end = _unpacked(data, at, entries[-1][1])[1] + 1
+            return end, [(at, end, what) for _, _, what in entries]
+        entries.pop()
+    return at, []
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """Every sound record of an archive and every gap between them, in order.
-    Offsets and lengths are bytes of ``data``, compressed or not."""
+    Offsets and lengths are bytes of ``data``, compressed or not. Records from a
+    damaged member name the damage as their ``problem``."""
     gap: dict | None = None
     at = 0
     while at < len(data):
         found: list[tuple[int, int, dict | str]] = []
         if data.startswith(_MEMBER, at):
-            unpack = zlib.decompressobj(31)
+            unpack, cut_off = zlib.decompressobj(31), False
             try:
                 # Piece by piece, so that no member copies the rest of the archive.
                 text, step, fed = b"", 1 << 16, at
@@ -185,12 +219,17 @@ def salvage(data: bytes) -> Iterator[dict]:
                     text += unpack.decompress(data[fed : fed + step])
                     fed += step
                 if not unpack.eof:
+                    cut_off = True
                     raise zlib.error("member without end")
                 end = min(fed, len(data)) - len(unpack.unused_data)
                 found = [(at, end, what) for _, _, what in _records(text)]
             except zlib.error as problem:
-                following = _next_start(data, at + 1)
-                end, found = following, [(at, following, f"damaged member: {problem}")]
+                damage = f"damaged member: {problem}"
+                sound, found = _before_damage(data, at, cut_off)
+                found = [(a, b, what | {"problem": damage} if isinstance(what, dict) else what) for a, b, what in found]
+                end = _next_start(data, max(sound, at + 1))
+                if sound < end:
+                    found.append((sound, end, damage))
         elif _VERSION.match(data, at):
             try:
                 record, end = _parse_record(data, at)
