@@ -166,6 +166,14 @@ def test_languages_on_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(f"common text {i}", "aa") for i in range(3000)] + [(f"žřž ůěš {i}", "bb") for i in range(4)]
+    rows += [("the same", "cc")] * 3000
+    model = languages.train_language_model(spark.createDataFrame(rows, "text string, lang string"), rows=50)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert np.allclose(np.exp(model.prior), [3000 / 6004, 4 / 6004, 3000 / 6004])
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\nX: y", None), (4, "u", ""), (None, "u", "z")]
     path = f"{scratch}/archives"

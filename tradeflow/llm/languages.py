@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 16
 
-# Expected number of labelled documents that a model is fitted on.
+# Expected number of labelled documents of one language that a model is fitted on.
 TRAINING_ROWS = 20_000
 
 # Languages beyond this would make the broadcast matrix larger than 128 MB.
@@ -68,17 +68,22 @@ def _ngrams(texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray
 
 def train_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: int = 3) -> LanguageModel:
     """Fit a model on ``labelled(text, lang)``; rows without a label or text are
-    left out. Of more than ``rows`` documents, about ``rows`` are chosen by a
-    seeded hash of the text. Without any labelled row, the model knows no
-    language."""
+    left out. Of a language with more than ``rows`` documents, about ``rows``
+    are chosen by a seeded hash of the text, at least one; other languages keep
+    all. How common a language is counts from all its documents. Without any
+    labelled row, the model knows no language."""
     usable = labelled.where("lang is not null and text is not null").select("text", "lang")
-    total = usable.count()
-    if total > rows:
-        usable = usable.where(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003)) < int(1_000_003 * rows / total))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1_000_003))
+    sizes = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(draw).alias("least"))
+    sizes = sorted(sizes.limit(MOST_LANGUAGES + 1).collect(), key=lambda r: r.lang)
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"a model holds at most {MOST_LANGUAGES} languages")
+    bounds = [F.lit(v) for r in sizes if r.n > rows for v in (r.lang, max(int(1_000_003 * rows / r.n), r.least + 1))]
+    if bounds:
+        usable = usable.where(F.coalesce(draw < F.try_element_at(F.create_map(*bounds), "lang"), F.lit(True)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        documents: dict[str, int] = {}
         for batch in batches:
             texts, names = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for first, last, starts, buckets in _ngrams(texts):
@@ -91,25 +96,20 @@ def train_language_model(labelled: DataFrame, rows: int = TRAINING_ROWS, seed: i
                         sums[name] += np.bincount(found, minlength=(1 << BUCKET_BITS) + 1)
                     else:
                         np.add.at(sums[name], found, 1)
-                    documents[name] = documents.get(name, 0) + 1
         for name, counts in sums.items():
-            counts[-1] = 0
-            some = np.flatnonzero(counts)
-            buckets, values = np.append(some, 1 << BUCKET_BITS), np.append(counts[some], documents[name])
+            some = np.flatnonzero(counts[:-1])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([name] * len(buckets)), pa.array(buckets), pa.array(values)], ["lang", "bucket", "n"]
+                [pa.array([name] * len(some), pa.string()), pa.array(some), pa.array(counts[some])], ["lang", "bucket", "n"]
             )
 
     counted = usable.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     # At most languages x buckets rows.
     counts = counted.toPandas()
-    languages = sorted(counts["lang"].unique())
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"{len(languages)} languages; a model holds at most {MOST_LANGUAGES}")
+    languages = [r.lang for r in sizes]
     table = np.zeros(((1 << BUCKET_BITS) + 1, len(languages)))
     index = {name: i for i, name in enumerate(languages)}
     table[counts["bucket"], counts["lang"].map(index).astype(int)] = counts["n"]
-    documents = table[-1].copy()
+    documents = np.array([r.n for r in sizes], float)
     smoothed = table[:-1] + 0.5
     table[:-1] = np.log(smoothed / smoothed.sum(axis=0))
     table[-1] = 0
