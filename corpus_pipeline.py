@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeflow.llm.languages import UNDETERMINED, predict_languages, train_language_model
+from tradeflow.llm.languages import UNDETERMINED, predict_languages, train_language_model, with_letters
 from tradeflow.llm.mixing import mix_sources, word_count
 from tradeflow.llm.packing import pack_documents
 from tradeflow.llm.simhash import near_duplicates
@@ -22,11 +22,12 @@ from tradeflow.llm.tables import row_key, stored
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts
-    without any letter. The model learns from the documents' own labels."""
+    without any letter. The model learns from the documents' own labels; without
+    labels, every text with a letter stays."""
     model = train_language_model(docs.select("text", "lang"))
-    judged = predict_languages(docs, model)
-    kept = judged if not model.languages else judged.where(F.col("lang_pred") != UNDETERMINED)
-    return kept.select("document.*")
+    if not model.languages:
+        return with_letters(docs)
+    return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradeflow.llm import languages, mixing, shards, simhash, sketches, suffix_dedup, vector_search, warc, word_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, row string"
@@ -174,6 +175,12 @@ def test_rare_languages_are_learned(spark):
     assert np.allclose(np.exp(model.prior), [3000 / 6004, 4 / 6004, 3000 / 6004])
 
 
+def test_texts_without_letters_go_without_labels(spark):
+    rows = [(1, None, None), (2, "12 !?", None), (3, "", None), (4, "é 1", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [rows[3]]
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\nX: y", None), (4, "u", ""), (None, "u", "z")]
     path = f"{scratch}/archives"

@@ -120,6 +120,11 @@ def has_letter(text: str | None) -> bool:
     return text is not None and any(map(str.isalpha, text))
 
 
+def with_letters(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter."""
+    return documents.where(F.udf(has_letter, "boolean")(F.col(f"`{text}`")))
+
+
 def predict_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``document`` (a struct of the input's columns), ``lang_pred`` and
     ``score`` (the prediction's posterior probability) for every input row.
