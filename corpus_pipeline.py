@@ -45,10 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut passages of 200 bytes and more that occur in several places. A
     character that a cut leaves incomplete goes with it; a document that loses
     all its text stays, with an empty one."""
-    cut = remove_repeated_bytes(docs)
-    whole = F.expr("replace(make_valid_utf8(cast(kept as string)), '\\uFFFD', '')")
-    text = F.when(F.col("n_removed") > 0, whole).otherwise(F.col("kept").cast("string"))
-    cut = cut.withColumn("remaining", text)
+    cut = remove_repeated_bytes(docs, whole_characters=True).withColumn("remaining", F.col("kept").cast("string"))
     changed = {"text": F.col("remaining"), "n_chars": F.length("remaining").cast("long")}
     return cut.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 

@@ -181,6 +181,15 @@ def test_texts_without_letters_go_without_labels(spark):
     assert [tuple(r) for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [rows[3]]
 
 
+def test_cut_passages_take_only_broken_characters(spark):
+    """The passage's neighbours share a byte; replacement characters stay."""
+    passage = " ".join(map(str, range(100)))
+    rows = [(1, f"\ufffd one é{passage}é two \ufffd"), (2, f"three ĩ{passage}è four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {tuple(r) for r in got} == {(1, "\ufffd one  two \ufffd"), (2, "three  four")}
+
+
 def test_archives_round_trip(spark, scratch):
     rows = [(1, "http://a/ b", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "u\r\nX: y", None), (4, "u", ""), (None, "u", "z")]
     path = f"{scratch}/archives"

@@ -40,9 +40,12 @@ def remove_repeated_bytes(
     identifier: str = "doc_id",
     text: str = "text",
     merge_rows: int = MERGE_ROWS,
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut every byte that lies in a ``window``-byte string starting at two or
     more places of the corpus (overlaps and repeats within a document count).
+    With ``whole_characters``, the rest of a UTF-8 character that loses a byte is
+    cut too.
 
     Returns one row per input row: ``document`` (a struct of the input's other
     columns), ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and
@@ -73,7 +76,7 @@ def remove_repeated_bytes(
     if not wide.isEmpty():
         hot = _suffixes(rows, repeats.open.join(wide, in_wide, "left_semi"), window)
         found = found.unionAll(_counted_windows(hot, window))
-    work = _cut(window)
+    work = _cut(window, whole_characters)
     names = ["kept", "n_bytes", "n_removed", "n_spans"]
     kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     listed = with_places(rows, found.select("row", F.col("place").alias("entry")), "left")
@@ -210,11 +213,14 @@ def _counted_windows(suffixes: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _cut(window: int):
+def _cut(window: int, whole_characters: bool):
     def work(data: np.ndarray, places: np.ndarray) -> tuple[bytes, int, int, int]:
         if not len(places):
             return data.tobytes(), len(data), 0, 0
         gone = covered(places, window, len(data))
+        if whole_characters:
+            character = np.cumsum((data & 0xC0) != 0x80)
+            gone = (np.bincount(character, gone) > 0)[character]
         spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
         return data[~gone].tobytes(), len(data), int(np.count_nonzero(gone)), spans
 
