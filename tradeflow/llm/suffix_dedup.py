@@ -1,17 +1,15 @@
 """Removing long byte strings that occur more than once (suffix-array dedup).
 
-Each input partition is a shard. A shard lists its suffixes at content-chosen
-seeds only, which is a sparse suffix array: a window of ``window`` bytes that
-occurs twice has the same seed at the same place both times, so no repeat is
-lost, and text whose seed is unique never leaves its shard.
-
-The shards' lists are merged seed by seed as Burrows-Wheeler transforms are
-merged: all suffixes of a seed start in one interval, and each round refines
-the interleave by one symbol. The rank of a suffix at the next depth follows
-from its rank at this depth and the next symbol, so nothing is sorted by text.
-Symbols after the seed and symbols before it (the transform's own symbols) are
-both refined; a window is repeated when its suffix shares its interval at full
-depth with another one.
+Only suffixes at content-chosen seeds are looked at: a window of ``window``
+bytes that occurs twice has the same seed at the same place both times, so no
+repeat is lost, and text whose seed is unique is not shuffled.
+
+The suffixes of a seed that occurs several times meet in one task and are ranked
+there, one symbol deeper each round: the rank at the next depth follows from the
+rank at this depth and the next symbol. Symbols after the seed and before it are
+both ranked; a window is repeated when its suffix shares its rank at full depth
+with another one. Stretches that are equal as a whole, and seeds with very many
+surroundings, are counted by hash instead.
 """
 
 from __future__ import annotations
