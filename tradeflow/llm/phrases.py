@@ -28,7 +28,10 @@ from .alignment import ranges
 from .tables import stored
 
 # Bytes of text that a task gathers before it makes a shard of them.
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 12 << 20
+
+# Texts whose words are held as objects at the same time.
+_TEXTS = 256
 
 UNKNOWN = "und"
 
@@ -44,9 +47,11 @@ def number_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
     Number 0 ends every piece of text that a phrase may not cross."""
     numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
     numbers[b"."]
-    words = b".".join([*texts, b""]).translate(_PLAIN).replace(b".", b" . ").split()
-    text = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-    return list(numbers), text
+    parts = [np.zeros(0, np.int32)]
+    for at in range(0, len(texts), _TEXTS):
+        words = b".".join([*texts[at : at + _TEXTS], b""]).translate(_PLAIN).replace(b".", b" . ").split()
+        parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+    return list(numbers), np.concatenate(parts)
 
 
 class PhraseIndex:
