@@ -34,13 +34,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame) -> DataFrame:
+def stored(df: DataFrame, rows_in_group: int | None = None) -> DataFrame:
     """``df`` written as Parquet into the shared checkpoint folder and read
     back, so later jobs neither recompute it nor depend on one executor. Unlike
     a checkpoint it is compressed, read by column, and carries nothing of the
     plan that made it, which matters in loops. The files stay until that folder
-    is cleared."""
+    is cleared.
+
+    Spark writes and reads a whole row group, up to 4096 rows, at a time. Rows of
+    megabytes need a small ``rows_in_group``, or a task holds its whole file."""
     spark = df.sparkSession
     path = f"{shared_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write
+    if rows_in_group:
+        writer = writer.option("parquet.block.row.count.limit", rows_in_group)
+    writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
