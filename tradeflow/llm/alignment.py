@@ -30,26 +30,17 @@ from .tables import stored
 from .tokens import WordEncoder
 
 # Characters of text in a block.
-BLOCK_CHARS = 1 << 21
-
-# Per document: ids of each tokenizer and windows. Per window in the texts: its
-# number in the block's list. Per listed window: groups, links, its alignment as
-# text. Per link of a listed window: the number of its pair and how often it
-# occurs. Per pair: both ids in one number, and the documents that link them.
-_LISTS = {
-    "firsts": "int",
-    "seconds": "int",
-    "sizes": "int",
-    "windows": "int",
-    "groups": "int",
-    "links": "int",
-    "texts": "binary",
-    "kinds": "int",
-    "times": "long",
-    "pairs": "long",
-    "holders": "long",
-}
-_ARROW = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+BLOCK_CHARS = 1 << 20
+
+# Blocks that are read from storage at the same time.
+_GROUP = 4
+
+# Rows whose texts are made Python strings at the same time.
+_ROWS = 256
+
+# Per document of a block: ids of each tokenizer and windows. Per window: its
+# number in the block's list of windows.
+_NUMBERS = ("firsts", "seconds", "sizes", "windows")
 ALIGNED = "n_first long, n_second long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -59,6 +50,11 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _strings(column: pa.Array) -> Iterator[str]:
+    for at in range(0, len(column), _ROWS):
+        yield from column.slice(at, _ROWS).to_pylist()
+
+
 class Spelling:
     """A list of byte strings, written out by number."""
 
@@ -122,29 +118,76 @@ def _numerals(size: int) -> Spelling:
     return Spelling([b"%d " % i for i in range(size)])
 
 
+def _sorted_once(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]
+
+
 def _distinct(group: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different ids of every group and how often each occurs."""
     found, count = np.unique((group << 32) | ids, return_counts=True)
     return found >> 32, found & 0xFFFFFFFF, count
 
 
-def _as_text(groups: list[np.ndarray], ids: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
-    """The ids of all groups as ``a1,a2|b1;`` and the length of each group."""
+_SEPARATORS = np.frombuffer(b"|;\n,", np.uint8)
+_BLANKED = bytes.maketrans(_SEPARATORS.tobytes(), b"    ")
+
+
+def _as_text(groups: list[np.ndarray], ids: list[np.ndarray], last: np.ndarray) -> bytes:
+    """The ids of all groups as ``a1,a2|b1;``, with a line feed instead of the
+    semicolon after a window's ``last`` group."""
     sides = np.repeat([0, 1], [len(i) for i in ids])
     group, number = np.concatenate(groups), np.concatenate(ids)
     order = np.argsort(group * 2 + sides, kind="stable")
     group, side, number = group[order], sides[order], number[order]
     numerals = _numerals(int(number.max()) + 1 if number.max() >= 1 << 16 else 1 << 16)
     text = numerals.write(number)
-    ends = np.cumsum(numerals.lengths[number])
-    last = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
-    text[ends - 1] = np.where(last, np.where(side == 0, ord("|"), ord(";")), ord(","))
-    return text.tobytes(), np.bincount(group, numerals.lengths[number]).astype(np.int64)
+    closes = np.zeros(int(last[-1]) + 1, np.int64)
+    closes[last] = 1
+    more = np.append((group[1:] == group[:-1]) & (side[1:] == side[:-1]), False)
+    text[np.cumsum(numerals.lengths[number]) - 1] = _SEPARATORS[np.where(more, 3, side * (1 + closes[group]))]
+    return text.tobytes()
+
+
+def read_links(written: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """From the lines of :func:`_as_text`, one for each window: both ids of every
+    link in one number and how often it occurs; links and groups per window."""
+    marks = np.frombuffer(written, np.uint8)
+    marks = marks[np.isin(marks, _SEPARATORS)]
+    number = np.fromstring(written.translate(_BLANKED), np.int64, sep=" ")
+    bar, closes = marks == ord("|"), (marks == ord(";")) | (marks == ord("\n"))
+    group = np.cumsum(closes) - closes
+    second = np.cumsum(bar) - bar > group
+    last = group[marks == ord("\n")]
+    owner, a, times_a = _distinct(group[~second], number[~second])
+    partner, b, times_b = _distinct(group[second], number[second])
+    partners = np.bincount(partner, minlength=int(last[-1]) + 1)
+    mate = ranges((np.cumsum(partners) - partners)[owner], partners[owner])
+    which = np.repeat(np.arange(len(owner)), partners[owner])
+    links = np.bincount(np.searchsorted(last, owner[which]), minlength=len(last))
+    return (a[which] << 32) | b[mate], times_a[which] * times_b[mate], links, np.diff(last, prepend=-1)
+
+
+def _packed(numbers: dict[str, np.ndarray], written: bytes) -> bytes:
+    """One compressed value, several times smaller than the arrays."""
+    columns = [pa.array([numbers[name]], pa.list_(pa.int32())) for name in _NUMBERS]
+    batch = pa.RecordBatch.from_arrays([*columns, pa.array([written], pa.binary())], [*_NUMBERS, "written"])
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> tuple[list[np.ndarray], bytes]:
+    batch = pa.ipc.open_stream(data).read_next_batch()
+    return [batch.column(name).values.to_numpy() for name in _NUMBERS], batch.column("written")[0].as_py()
 
 
-def align_texts(texts: list[str], first: PlainWordEncoder, second: PieceEncoder) -> dict[str, np.ndarray | list]:
-    """The columns of one block (see ``_LISTS``). A text that is empty, or that
-    the tokens of either tokenizer do not spell exactly, has no tokens."""
+def align_texts(texts: list[str], first: PlainWordEncoder, second: PieceEncoder) -> dict[str, np.ndarray | bytes]:
+    """One block: ``_NUMBERS``, the listed windows (``written``, a line each), the
+    ``pairs`` of ids that they link and the number of texts that link each pair. A
+    text that is empty, or that the tokens of either tokenizer do not spell
+    exactly, has no tokens."""
     sides = []
     for encoder in (first, second):
         ids, ends = encoder.encode_spaced(texts)
@@ -172,7 +215,8 @@ def align_texts(texts: list[str], first: PlainWordEncoder, second: PieceEncoder)
     sizes = np.diff(np.searchsorted(places, np.cumsum([0] + [len(t) * e for t, e in zip(spaced, exact.tolist())]), side="right"))
     out = {"firsts": counts[0], "seconds": counts[1], "sizes": sizes}
     if not len(places):
-        return out | {name: [] for name in ("windows", "groups", "links", "texts", "kinds", "times", "pairs", "holders")}
+        none = np.zeros(0, np.int64)
+        return out | {"windows": none, "written": b"", "pairs": none, "holders": none}
 
     # Windows with the same ids are told apart from others by hash.
     ends = [np.flatnonzero(anchors[s]) + 1 for s in stops]
@@ -193,34 +237,18 @@ def align_texts(texts: list[str], first: PlainWordEncoder, second: PieceEncoder)
         ids.append(tokens[side][at])
         group.append(np.cumsum(closes) - closes)
         last.append(group[-1][np.cumsum(count) - 1])
-    groups = np.diff(last[0], prepend=-1)
-    text, lengths = _as_text(group, ids)
-    cuts = np.concatenate([[0], np.cumsum(lengths)[last[0]]]).tolist()
-
-    owner, a, times_a = _distinct(group[0], ids[0])
-    partner, b, times_b = _distinct(group[1], ids[1])
-    partners = np.bincount(partner, minlength=int(last[0][-1]) + 1)
-    mate = ranges((np.cumsum(partners) - partners)[owner], partners[owner])
-    which = np.repeat(np.arange(len(owner)), partners[owner])
-    pairs, kinds = np.unique((a[which] << 32) | b[mate], return_inverse=True)
-    links = np.bincount(np.searchsorted(last[0], owner[which]), minlength=len(sample))
+    written = _as_text(group, ids, last[0])
+    linked, _, links, _ = read_links(written)
+    pairs, kinds = np.unique(linked, return_inverse=True)
 
     # Each document counts once for every pair that it links.
     document = np.repeat(np.arange(len(texts)), sizes)
-    seen = np.unique(document * len(sample) + windows)
+    seen = _sorted_once(document * len(sample) + windows)
     document, listed = seen // len(sample), seen % len(sample)
     held = kinds[ranges((np.cumsum(links) - links)[listed], links[listed])]
-    holders = np.unique(np.repeat(document, links[listed]) * len(pairs) + held) % len(pairs)
-    return out | {
-        "windows": windows,
-        "groups": groups,
-        "links": links,
-        "texts": [text[x:y] for x, y in zip(cuts[:-1], cuts[1:])],
-        "kinds": kinds,
-        "times": times_a[which] * times_b[mate],
-        "pairs": pairs,
-        "holders": np.bincount(holders, minlength=len(pairs)),
-    }
+    holders = _sorted_once(np.repeat(document, links[listed]) * len(pairs) + held) % len(pairs)
+    holders = np.bincount(holders, minlength=len(pairs))
+    return out | {"windows": windows, "written": written, "pairs": pairs, "holders": holders}
 
 
 def _summed(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -256,17 +284,19 @@ def align_tokens(
         held, texts, size = [], [], 0
 
         def finished() -> pa.RecordBatch:
-            found = {"block": [block], "names": [pa.concat_arrays(held)]}
-            found |= {k: [v] for k, v in align_texts(texts, *encoders).items()}
-            return pa.RecordBatch.from_arrays([pa.array(found[f.name], f.type) for f in kinds], schema=kinds)
+            found = align_texts(texts, *encoders)
+            data = _packed(found, found["written"])
+            columns = [[block], [pa.concat_arrays(held)], [data], [found["pairs"]], [found["holders"]]]
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
         for batch in batches:
-            kinds = pa.schema(
-                [("block", pa.int64()), ("names", pa.list_(batch.schema.field(0).type))]
-                + [(name, pa.list_(_ARROW[kind])) for name, kind in _LISTS.items()]
+            names = pa.list_(batch.schema.field(0).type)
+            numbers = pa.list_(pa.int64())
+            fields = pa.schema(
+                [("block", pa.int64()), ("names", names), ("data", pa.binary()), ("pairs", numbers), ("holders", numbers)]
             )
             first = 0
-            for at, piece in enumerate(batch.column(1).to_pylist()):
+            for at, piece in enumerate(_strings(batch.column(1))):
                 texts.append(piece)
                 size += len(piece)
                 if size >= BLOCK_CHARS:
@@ -278,10 +308,12 @@ def align_tokens(
         if texts:
             yield finished()
 
-    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _LISTS.items())
-    blocks = stored(rows.mapInArrow(align, f"block long, names array<{kind.simpleString()}>, {lists}"))
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("at", "of")).select(
-        "block", "at", F.col("of.pairs").alias("pair"), F.col("of.holders").alias("holders")
+    blocks = rows.mapInArrow(
+        align, f"block long, names array<{kind.simpleString()}>, data binary, pairs array<long>, holders array<long>"
+    )
+    blocks = stored(blocks, rows_in_group=_GROUP)
+    asked = blocks.select("block", F.explode(F.arrays_zip("pairs", "holders")).alias("of")).select(
+        "block", F.col("of.pairs").alias("pair"), F.col("of.holders").alias("holders")
     )
     # An id has at most as many partners as the other vocabulary has entries.
     partners = Window.partitionBy(F.shiftright("pair", 32))
@@ -289,26 +321,28 @@ def align_tokens(
     told = asked.join(totals.withColumnRenamed("pair", "counted"), F.col("pair").eqNullSafe(F.col("counted")))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        column = {n: block.column(n)[0].values for n in block.column_names if n != "block"}
-        number = {n: v.to_numpy(zero_copy_only=False) for n, v in column.items() if n not in ("names", "texts")}
-        count, best = np.zeros(len(number["pairs"]), np.int64), np.zeros(len(number["pairs"]), np.int64)
-        at = answers.column("at").to_numpy()
-        count[at], best[at] = answers.column("n").to_numpy(), answers.column("best").to_numpy()
-        times, kinds, links, windows = number["times"], number["kinds"], number["links"], number["windows"]
-        per_window = [number["groups"], *(_summed(v, links) for v in (times, times * best[kinds], times * count[kinds]))]
-        sums = [_summed(v[windows], number["sizes"]) for v in per_window]
-        written, listed = column["texts"].to_pylist(), windows.tolist()
-        stops = np.cumsum(number["sizes"]).tolist()
-        texts = [b"".join(map(written.__getitem__, listed[a:b]))[:-1] for a, b in zip([0, *stops], stops)]
-        columns = [column["names"], *map(pa.array, (number["firsts"].astype(np.int64), number["seconds"].astype(np.int64), *sums))]
-        return pa.Table.from_arrays([*columns, pa.array(texts, pa.binary()).cast(pa.string())], names)
+        (firsts, seconds, sizes, windows), written = _unpacked(block.column("data")[0].as_py())
+        sums = [np.zeros(len(sizes), np.int64)] * 4
+        if written:
+            linked, times, links, groups = read_links(written)
+            known = answers.column("pair").to_numpy()
+            order = np.argsort(known)
+            at = order[np.searchsorted(known, linked, sorter=order)]
+            best, count = answers.column("best").to_numpy()[at], answers.column("n").to_numpy()[at]
+            per_window = [groups, *(_summed(v, links) for v in (times, times * best, times * count))]
+            sums = [_summed(v[windows], sizes) for v in per_window]
+        lines, listed, stops = written.split(b"\n"), windows.tolist(), np.cumsum(sizes).tolist()
+        texts = [b";".join(map(lines.__getitem__, listed[a:b])) for a, b in zip([0, *stops], stops)]
+        columns = map(pa.array, (firsts.astype(np.int64), seconds.astype(np.int64), *sums))
+        texts = pa.array(texts, pa.binary()).cast(pa.string())
+        return pa.Table.from_arrays([block.column("names")[0].values, *columns, texts], names)
 
     names = [identifier, *(f.split()[0] for f in ALIGNED.split(", "))]
     schema = documents.select(F.col(f"`{identifier}`")).schema
     for field in ALIGNED.split(", "):
         schema = schema.add(*field.split())
-    told = told.select(F.col("block").alias("asked_by"), "at", "n", "best")
-    return blocks.groupBy("block").cogroup(told.groupBy("asked_by")).applyInArrow(finish, schema)
+    told = told.select(F.col("block").alias("asked_by"), "pair", "n", "best")
+    return blocks.select("block", "names", "data").groupBy("block").cogroup(told.groupBy("asked_by")).applyInArrow(finish, schema)
 
 
 def aligned_tokens_job(spark, source_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
