@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from . import scan
-from .tables import stored
+from .tables import packed, stored, unpacked
 from .tokens import WordEncoder
 
 # Characters of text in a block.
@@ -168,21 +168,6 @@ def read_links(written: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return (a[which] << 32) | b[mate], times_a[which] * times_b[mate], links, np.diff(last, prepend=-1)
 
 
-def _packed(numbers: dict[str, np.ndarray], written: bytes) -> bytes:
-    """One compressed value, several times smaller than the arrays."""
-    columns = [pa.array([numbers[name]], pa.list_(pa.int32())) for name in _NUMBERS]
-    batch = pa.RecordBatch.from_arrays([*columns, pa.array([written], pa.binary())], [*_NUMBERS, "written"])
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_batch(batch)
-    return out.getvalue().to_pybytes()
-
-
-def _unpacked(data: bytes) -> tuple[list[np.ndarray], bytes]:
-    batch = pa.ipc.open_stream(data).read_next_batch()
-    return [batch.column(name).values.to_numpy() for name in _NUMBERS], batch.column("written")[0].as_py()
-
-
 def align_texts(texts: list[str], first: PlainWordEncoder, second: PieceEncoder) -> dict[str, np.ndarray | bytes]:
     """One block: ``_NUMBERS``, the listed windows (``written``, a line each), the
     ``pairs`` of ids that they link and the number of texts that link each pair. A
@@ -285,7 +270,8 @@ def align_tokens(
 
         def finished() -> pa.RecordBatch:
             found = align_texts(texts, *encoders)
-            data = _packed(found, found["written"])
+            numbers = {name: np.asarray(found[name], np.int32) for name in _NUMBERS}
+            data = packed(**numbers, written=np.frombuffer(found["written"], np.uint8))
             columns = [[block], [pa.concat_arrays(held)], [data], [found["pairs"]], [found["holders"]]]
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
@@ -321,7 +307,8 @@ def align_tokens(
     told = asked.join(totals.withColumnRenamed("pair", "counted"), F.col("pair").eqNullSafe(F.col("counted")))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        (firsts, seconds, sizes, windows), written = _unpacked(block.column("data")[0].as_py())
+        firsts, seconds, sizes, windows, written = unpacked(block.column("data")[0].as_py())
+        written = written.tobytes()
         sums = [np.zeros(len(sizes), np.int64)] * 4
         if written:
             linked, times, links, groups = read_links(written)

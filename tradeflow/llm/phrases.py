@@ -1,14 +1,12 @@
 """Mining phrases whose words stand together more often than by chance.
 
-The words of a shard of texts are numbered and put into an FM-index: the words
-that stand before all suffixes, with the suffixes in order (the Burrows-Wheeler
-transform). A phrase is a range of suffixes; the words before that range give
-every phrase that is one word longer, with its count. Counts are summed over all
-shards.
-
-A phrase is only as frequent as its rarest part. So words are summed first, a
-shard's index holds the frequent ones, and its ranges grow beyond two words only
-along pairs that are frequent in the whole corpus.
+A phrase is only as frequent as its rarest part. So words are summed over the
+corpus first, then pairs of frequent words. What is left of a shard of texts, the
+stretches in which every pair is frequent, goes into an FM-index: the words that
+stand before all suffixes, with the suffixes in order (the Burrows-Wheeler
+transform), and the same for the texts read backwards. A phrase is a range in
+both orders; the words beside it give every phrase that is one word longer at
+either end, with its count. Counts are summed over all shards.
 """
 
 from __future__ import annotations
@@ -19,13 +17,12 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .alignment import ranges
-from .tables import stored
+from .tables import packed, stored, unpacked
 
 # Bytes of text that a task gathers before it makes a shard of them.
 SHARD_BYTES = 12 << 20
@@ -55,108 +52,159 @@ def number_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 
 
 class PhraseIndex:
-    """An FM-index over numbered words; 0 ends a piece. Suffixes are in order by
-    their first ``depth`` words, which is enough for phrases of that length."""
-
-    def __init__(self, before: np.ndarray):
-        self.before = before
-        self.size = int(before.max(initial=0)) + 1
-        order = np.argsort(before, kind="stable")
-        # Where the suffix stands that begins one word earlier.
-        self._earlier = np.empty(len(before), np.int64)
-        self._earlier[order] = np.arange(len(before))
-        self.counts = np.bincount(before, minlength=self.size)
+    """An FM-index over numbered words, to be extended at both ends. The text
+    begins and ends with 0, which also ends its pieces. Suffixes are in order by
+    their first ``depth`` words, enough for phrases of one word more."""
+
+    def __init__(self, text: np.ndarray, depth: int):
+        self.size = int(text.max(initial=0)) + 1
+        self._counts = np.bincount(text, minlength=self.size)
+        self._sides = [self._transform(t, depth) for t in (text, text[::-1])]
 
     @staticmethod
-    def build(text: np.ndarray, depth: int) -> PhraseIndex:
-        """The index of ``text``, which has to end with 0."""
+    def _transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words before all suffixes, and where the suffix stands that begins
+        one word earlier."""
         rank, reach = text.astype(np.int64), 1
         while reach < depth:
             step = min(reach, depth - reach)
-            after = np.concatenate([rank[step:], np.zeros(step, np.int64)])
+            after = np.zeros_like(rank)
+            after[: max(len(rank) - step, 0)] = rank[step:]
             rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + after, return_inverse=True)[1]
             reach += step
-        return PhraseIndex(text[np.argsort(rank, kind="stable") - 1])
-
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """First suffix and count of every word from 1."""
-        return np.cumsum(self.counts)[:-1], self.counts[1:]
-
-    def extend(self, low: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All phrases one word longer to the left: the new word, the number of
-        the phrase it extends, first suffix and count."""
-        at = ranges(low, times)
-        word = self.before[at]
+        before = text[np.argsort(rank) - 1]
+        earlier = np.empty(len(text), np.int64)
+        earlier[np.argsort(before, kind="stable")] = np.arange(len(text))
+        return before, earlier
+
+    def words(self) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where the range of every word from 1 begins, in both orders, and its count."""
+        low = (np.cumsum(self._counts) - self._counts)[1:]
+        return [low, low], self._counts[1:]
+
+    def extend(
+        self, end: int, low: list[np.ndarray], times: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+        """All phrases one word longer, on the left (``end`` 0) or right (1): the
+        new word, the number of the phrase it extends, ranges and count."""
+        before, earlier = self._sides[end]
+        at = ranges(low[end], times)
+        word = before[at]
         inside = np.flatnonzero(word)
-        phrase = np.repeat(np.arange(len(low)), times)[inside]
-        found, first, times = np.unique(phrase * self.size + word[inside], return_index=True, return_counts=True)
-        return found % self.size, found // self.size, self._earlier[at[inside[first]]], times
-
-
-def _joined(words: pa.Array, columns: list[np.ndarray]) -> pa.Array:
-    """Phrases as text, from the word numbers (from 1) in each place."""
-    taken = [words.take(pa.array(c - 1)) for c in columns]
-    return pc.binary_join_element_wise(*taken, pa.scalar(" ", words.type))
-
-
-def _pairs(index: PhraseIndex) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    left, right, low, times = index.extend(*index.words())
-    return left, right + 1, low, times
-
-
-def _values(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name)[0].values.to_numpy(zero_copy_only=False)
+        phrase = np.repeat(np.arange(len(times)), times)[inside]
+        found, first, longer = np.unique(phrase * self.size + word[inside], return_index=True, return_counts=True)
+        of = found // self.size
+        # In the other order these phrases stand by their new word, after the
+        # places where a piece ends.
+        within = np.bincount(phrase, minlength=len(times))
+        passed = np.cumsum(longer) - longer - (np.cumsum(within) - within)[of]
+        ranges_of = [earlier[at[inside[first]]], low[1 - end][of] + (times - within)[of] + passed]
+        return found % self.size, of, ranges_of[:: -1 if end else 1], longer
+
+    def phrases(self, most_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Phrases of 2, 3 and more words (a row of word numbers each), and counts."""
+        low, times = self.words()
+        phrase = np.arange(1, self.size)[:, None]
+        for size in range(2, most_words + 1):
+            end = size % 2
+            word, of, low, times = self.extend(end, low, times)
+            phrase = np.hstack([phrase[of], word[:, None]] if end else [word[:, None], phrase[of]])
+            yield phrase, times
+
+
+def frequent_stretches(text: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """What is left of ``text`` for phrases of three words and more. ``joined``
+    tells for every word but the last whether it and the next are a frequent pair."""
+    linked = np.concatenate([[False, False], joined, [False, False]])
+    middle = linked[1:-2] & linked[2:-1]
+    around = np.concatenate([[False], middle, [False]])
+    kept = np.flatnonzero(around[:-2] | middle | around[2:])
+    breaks = np.append(True, (kept[1:] != kept[:-1] + 1) | ~joined[kept[1:] - 1])[: len(kept)]
+    out = np.zeros(len(kept) + int(breaks.sum()) + 1, np.int32)
+    out[np.arange(len(kept)) + np.cumsum(breaks)] = text[kept]
+    return out
 
 
 def _shards(texts: DataFrame) -> DataFrame:
-    """Numbered words of ``texts(lang, text)``, in shards of one language."""
+    """Numbered words of ``texts(lang, text)``, in shards of one language. Word i
+    of a shard (from 1) has the number ``shard + i``, different in all shards."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 33
         held: dict[str, list[bytes]] = {}
         sizes: dict[str, int] = {}
 
-        def numbered(language: str) -> pa.RecordBatch:
+        def numbered(language: str) -> tuple[pa.RecordBatch, int]:
             sizes.pop(language)
             words, text = number_words(held.pop(language))
             times = np.bincount(text, minlength=len(words))[1:]
-            columns = [pa.array([shard]), pa.array([language], pa.string())]
-            columns += [pa.array([words[1:]], pa.list_(pa.binary())).cast(pa.list_(pa.string()))]
-            columns += [pa.array([times], pa.list_(pa.int64())), pa.array([text], pa.list_(pa.int32()))]
-            return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "words", "times", "text"])
+            listed = packed(words=np.frombuffer(b"\n".join(words[1:]), np.uint8), times=times)
+            columns = [[shard], [language], [int(times.sum())], [listed], [packed(text=text)]]
+            return pa.RecordBatch.from_pydict(dict(zip(("shard", "lang", "total", "words", "text"), columns))), len(words)
 
         for batch in batches:
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 held.setdefault(language, []).append(text)
                 sizes[language] = sizes.get(language, 0) + len(text)
                 if sum(sizes.values()) >= SHARD_BYTES:
-                    yield numbered(max(sizes, key=sizes.get))
-                    shard += 1
+                    made, size = numbered(max(sizes, key=sizes.get))
+                    yield made
+                    shard += size
         for language in list(held):
-            yield numbered(language)
-            shard += 1
+            made, size = numbered(language)
+            yield made
+            shard += size
 
-    return stored(
-        texts.mapInArrow(gather, "shard long, lang string, words array<string>, times array<long>, text array<int>")
-    )
+    kinds = "shard long, lang string, total long, words binary, text binary"
+    return stored(texts.mapInArrow(gather, kinds), rows_in_group=1)
 
 
-def _frequent(counted: DataFrame, least: int) -> DataFrame:
-    """``(lang, phrase, n)`` of phrases that occur ``least`` times in all shards."""
-    return stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for shard, language, listed in zip(*(c.to_pylist() for c in batch.columns)):
+            words, times = unpacked(listed)
+            if len(times):
+                words = pa.array(words.tobytes().split(b"\n"), pa.binary()).cast(pa.string())
+                columns = [pa.repeat(shard, len(times)), pa.repeat(language, len(times)), words]
+                columns += [pa.array(np.arange(1, len(times) + 1)), pa.array(times)]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "lang", "phrase", "at", "n"])
 
 
-def _listed(shards: DataFrame, phrases: str) -> DataFrame:
-    """``(shard, lang, at, phrase, n)`` for the entries of the shards' lists."""
-    each = F.posexplode(F.arrays_zip(F.col(phrases).alias("phrase"), F.col("times").alias("n"))).alias("at", "of")
-    return shards.select("shard", "lang", each).select("shard", "lang", "at", "of.phrase", "of.n")
+def _frequent(counted: DataFrame, key: list[str], number: Column, least: int) -> DataFrame:
+    """Rows whose ``key`` occurs ``least`` times in all shards. ``n`` becomes that
+    sum, ``id`` the least ``number`` of the key, and one row of it is ``first``.
+    Each shard has a key once, so no key has more rows than there are shards."""
+    same = Window.partitionBy(*key)
+    summed = counted.withColumns({"n": F.sum("n").over(same), "id": F.min(number).over(same)})
+    return stored(summed.where(F.col("n") >= least).withColumn("first", F.col("id") == number))
 
 
-def _matching(listed: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Which entries of each shard's list are frequent in the corpus."""
-    wanted = frequent.select(F.col("lang").alias("l"), F.col("phrase").alias("p"))
-    same = F.col("lang").eqNullSafe(F.col("l")) & F.col("phrase").eqNullSafe(F.col("p"))
-    return listed.join(wanted, same, "left_semi").select(F.col("shard").alias("of_shard"), "at")
+def _numbers(table: pa.Table, name: str) -> np.ndarray:
+    return table.column(name).to_numpy()
+
+
+def _words_left(shard: pa.Table, frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The shard's text in numbers of its frequent words (others are 0, as ends
+    are), and the corpus-wide numbers of these words."""
+    (text,) = unpacked(shard.column("text")[0].as_py())
+    at, ids = _numbers(frequent, "at"), _numbers(frequent, "id")
+    own = np.zeros(max(int(text.max(initial=0)), int(at.max(initial=0))) + 1, np.int32)
+    own[at] = np.arange(1, len(at) + 1)
+    return own[text], np.append(0, ids)
+
+
+def _pair_keys(text: np.ndarray, size: int) -> np.ndarray:
+    """Every two neighbours as one number; 0 where one of them is an end."""
+    left, right = text[:-1].astype(np.int64), text[1:]
+    return np.where((left > 0) & (right > 0), left * size + right, 0)
+
+
+def _count_pairs(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+    text, ids = _words_left(shard, frequent)
+    keys = _pair_keys(text, len(ids))
+    found, times = np.unique(keys[keys > 0], return_counts=True)
+    columns = [pa.repeat(shard.column("shard")[0], len(found)), ids[found // len(ids)], ids[found % len(ids)], times]
+    return pa.Table.from_arrays([pa.array(c) for c in columns], ["shard", "w0", "w1", "n"])
 
 
 def count_phrases(
@@ -169,68 +217,49 @@ def count_phrases(
         F.coalesce(F.col(f"`{language}`"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text")
     )
     shards = _shards(texts)
-    listed = _listed(shards, "words")
-    words = _frequent(listed, least)
-    totals = shards.select("lang", F.aggregate("times", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
-    totals = totals.groupBy("lang").agg(F.sum("n").alias("total"))
-    if most_words < 2:
-        return words, totals
-
-    def build(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        kept = np.sort(frequent.column("at").to_numpy())
-        text = _values(shard, "text")
-        number = np.zeros(int(text.max(initial=0)) + 1, np.int32)
-        number[kept + 1] = np.arange(1, len(kept) + 1)
-        text = np.concatenate([[0], number[text], [0]]).astype(np.int32)
-        # A word between two ends is in no pair; ends in a row are one.
-        alone = (text[1:-1] > 0) & (text[:-2] == 0) & (text[2:] == 0)
-        text[1:-1][alone] = 0
-        text = text[(text > 0) | np.append(text[1:] > 0, False)]
-        index = PhraseIndex.build(np.append(text, np.int32(0)), most_words)
-        words = shard.column("words")[0].values.take(pa.array(kept))
-        left, right, _, times = _pairs(index)
-        lists = (words, _joined(words, [left, right]), pa.array(times.astype(np.int64)), pa.array(index.before))
-        columns = [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for v in lists]
-        return pa.Table.from_arrays(
-            [shard.column("shard"), shard.column("lang"), *columns], ["shard", "lang", "words", "pairs", "times", "before"]
-        )
-
-    indexes = stored(
-        shards.select("shard", "lang", "words", "text")
-        .groupBy("shard")
-        .cogroup(_matching(listed, words).groupBy("of_shard"))
-        .applyInArrow(build, "shard long, lang string, words array<string>, pairs array<string>, times array<long>, before array<int>")
+    totals = shards.groupBy("lang").agg(F.sum("total").alias("total"))
+    listed = shards.select("shard", "lang", "words").mapInArrow(
+        _list_words, "shard long, lang string, phrase string, at long, n long"
     )
-    listed = _listed(indexes, "pairs")
-    pairs = _frequent(listed, least)
-    if most_words < 3:
-        return words.unionByName(pairs), totals
+    entries = _frequent(listed, ["lang", "phrase"], F.col("shard") + F.col("at"), least)
+    words = entries.where("first").select("lang", "phrase", "n", "id")
+    if most_words < 2:
+        return words.drop("id"), totals
+
+    plain = shards.select("shard", "text").groupBy("shard")
+    wanted = entries.select(F.col("shard").alias("of"), "at", "id")
+    pairs = plain.cogroup(wanted.groupBy("of")).applyInArrow(_count_pairs, "shard long, w0 long, w1 long, n long")
+    pairs = _frequent(pairs, ["w0", "w1"], F.col("shard"), least)
+    names = [f"w{i}" for i in range(most_words)]
 
     def grow(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        index = PhraseIndex(_values(shard, "before"))
-        words = shard.column("words")[0].values
-        left, right, low, times = (v[np.sort(frequent.column("at").to_numpy())] for v in _pairs(index))
-        allowed = np.sort(left * index.size + right)
-        phrase, texts, counts = [left, right], [pa.array([], pa.string())], [np.zeros(0, np.int64)]
-        while len(phrase) < most_words and len(low):
-            word, of, low, times = index.extend(low, times)
-            pair = word * index.size + phrase[0][of]
-            fits = allowed[np.minimum(np.searchsorted(allowed, pair), len(allowed) - 1)] == pair
-            low, times = low[fits], times[fits]
-            phrase = [word[fits], *(p[of[fits]] for p in phrase)]
-            texts.append(_joined(words, phrase))
-            counts.append(times)
-        text = pa.concat_arrays(texts)
-        language = pa.repeat(shard.column("lang")[0], len(text))
-        return pa.Table.from_arrays([language, text, pa.array(np.concatenate(counts))], ["lang", "phrase", "n"])
-
-    longer = (
-        indexes.select("shard", "lang", "words", "before")
-        .groupBy("shard")
-        .cogroup(_matching(listed, pairs).groupBy("of_shard"))
-        .applyInArrow(grow, "lang string, phrase string, n long")
+        """``frequent`` has the shard's words (``at``) and pairs (``w0``, ``w1``)."""
+        alone = frequent.column("at").is_valid()
+        text, ids = _words_left(shard, frequent.filter(alone))
+        both = frequent.filter(pa.compute.invert(alone))
+        order = np.argsort(ids)
+        left, right = (order[np.searchsorted(ids, _numbers(both, w), sorter=order)] for w in ("w0", "w1"))
+        joined = np.isin(_pair_keys(text, len(ids)), left * len(ids) + right)
+        index = PhraseIndex(frequent_stretches(text, joined), most_words - 1)
+        rows, counts = [np.zeros((0, most_words), np.int64)], [np.zeros(0, np.int64)]
+        for phrase, times in index.phrases(most_words):
+            if phrase.shape[1] > 2:
+                rows.append(np.pad(ids[phrase], ((0, 0), (0, most_words - phrase.shape[1]))))
+                counts.append(times)
+        return pa.Table.from_arrays([*map(pa.array, np.vstack(rows).T), pa.array(np.concatenate(counts))], [*names, "n"])
+
+    found = pairs.where("first").select(F.array("w0", "w1").alias("ids"), "n")
+    if most_words > 2:
+        wanted = wanted.unionByName(pairs.select(F.col("shard").alias("of"), "w0", "w1"), allowMissingColumns=True)
+        longer = plain.cogroup(wanted.groupBy("of")).applyInArrow(grow, ", ".join(f"{w} long" for w in names) + ", n long")
+        longer = longer.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        found = found.unionByName(longer.select(F.filter(F.array(*names), lambda w: w > 0).alias("ids"), "n"))
+    spelled = found.select("ids", "n", F.posexplode("ids").alias("place", "id")).join(words.drop("n"), "id")
+    spelled = spelled.groupBy("ids", "n").agg(
+        F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "phrase"))).alias("words")
     )
-    return words.unionByName(pairs).unionByName(_frequent(longer, least)), totals
+    spelled = spelled.select("lang", F.array_join("words.phrase", " ").alias("phrase"), "n")
+    return words.drop("id").unionByName(stored(spelled)), totals
 
 
 def _part(first: Column | int, length: Column) -> Column:
