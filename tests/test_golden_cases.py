@@ -204,6 +204,34 @@ def test_statement_screening(spark, text, flagged, accepted):
     assert df.select(query_gate("t")).first()[0] is accepted
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "SELECT 'hello'",
+        "SELECT ''",
+        'SELECT "x", `update` FROM (SELECT 1) update',
+        "VALUES ('a'), ('b')",
+        "SELECT 1 /* outer /* inner; DROP TABLE t */ still outer */",
+        "SELECT '/*' AS a, '--' AS b -- it's over",
+        "WITH x AS (SELECT 1) UPDATE t AS u SET a = 1",
+        "WITH x AS (SELECT 1) UPDATE t u SET a = 1",
+        "WITH x AS (SELECT 1) UPDATE `a b`.t SET a = 1",
+        "WITH x AS (SELECT 1) MERGE WITH SCHEMA EVOLUTION INTO t USING x ON true WHEN MATCHED THEN DELETE",
+        "WITH x AS (SELECT 1) MERGE INTO t USING x ON true WHEN MATCHED THEN DELETE",
+        "WITH x AS (SELECT 1) /* not a query */ DELETE FROM t",
+        "SELECT 1 /* open /* closed */",
+    ],
+)
+def test_gate_agrees_with_the_parser(spark, text):
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parseQuery(text)
+        query = True
+    except Exception:
+        query = False
+    assert spark.createDataFrame([(text,)], "t string").select(query_gate("t")).first()[0] is query
+
+
 @pytest.mark.parametrize(
     "content, sql",
     [

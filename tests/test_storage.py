@@ -1,11 +1,15 @@
 """Stored tables switch to new contents only after a complete write."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.plans import metrics
 from tradeflow.sources import catalog, store
 
+AUDITED = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def test_failed_replace_keeps_previous_table(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
@@ -23,9 +27,9 @@ def test_failed_replace_keeps_previous_table(spark):
 
 def test_refresh_twice_gives_the_same_table(spark, sf0001):
     catalog.register_sources(spark, sf0001, names=("imports", "party"), optional=())
-    one = metrics.refresh_shipment_metrics(spark)
+    one = metrics.refresh_shipment_metrics(spark, AUDITED)
     rows_one = sorted(map(tuple, one.rows.collect()), key=repr)
-    two = metrics.refresh_shipment_metrics(spark)
+    two = metrics.refresh_shipment_metrics(spark, AUDITED)
     rows_two = sorted(map(tuple, two.rows.collect()), key=repr)
     assert one.row_count == two.row_count == len(rows_two)
     assert rows_one == rows_two

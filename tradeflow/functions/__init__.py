@@ -1,3 +1,2 @@
 """Column functions: typed reads of text, shipment metrics, keyword
-tokenizers and message rules. All are JVM expressions except the query gate,
-which runs in Arrow batches."""
+tokenizers and message rules. All are JVM expressions."""

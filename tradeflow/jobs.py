@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import adhoc, analytics, conversations, exposure, ingest, keywords, metrics, parties, refresh
+from .plans import adhoc, amendments, analytics, conversations, exposure, goods, impact, ingest, keywords, metrics, parties, refresh
 from .streaming import feeds, incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -77,6 +77,12 @@ JOBS: dict[str, Job] = {
     "approx_unit_price_quantiles": analytics.approx_unit_price_quantiles_job,
     "party_entity_groups": analytics.party_entity_groups_job,
     "weight_unit_mix": analytics.weight_unit_mix_job,
+    "catalog_coverage": goods.catalog_coverage_job,
+    "unit_price_outliers": goods.unit_price_outliers_job,
+    "filing_amendments": amendments.filing_amendments_job,
+    "disruption_impact": impact.disruption_impact_job,
+    "consignee_dependence": impact.consignee_dependence_job,
+    "exposure_by_company": impact.exposure_by_company_job,
     "extract_sql": conversations.extract_sql_job,
     "flag_write_statements": conversations.flag_write_statements_job,
     "query_gate": conversations.query_gate_job,
