@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import adhoc, amendments, analytics, conversations, exposure, goods, impact, ingest, keywords, metrics, parties, refresh
+from .plans import adhoc, amendments, analytics, conversations, delivery, exposure, goods, impact, ingest, keywords, metrics, parties, refresh
 from .streaming import feeds, incremental
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
     "read_only_query": adhoc.read_only_query_job,
     "typed_imports": ingest.typed_imports_job,
     "refresh_datasets": refresh.refresh_datasets_job,
+    "take_delivery": delivery.take_delivery,
     "import_keywords_change_feed": feeds.import_keywords_change_feed,
     "message_flags_stream": feeds.message_flags_stream,
     "imports_ingest_stream": feeds.imports_ingest_stream,

@@ -102,6 +102,44 @@ def ensure_table(spark: SparkSession, layer: str, name: str, schema: T.StructTyp
     return spark.table(qualified(layer, name))
 
 
+def write_version(spark: SparkSession, df: DataFrame, layer: str, name: str) -> tuple[str, int]:
+    """Write ``df`` to a new version folder of ``layer.name``, without pointing the
+    table at it; return the folder and the number of rows."""
+    observed = Observation(f"{layer}_{name}_version")
+    path = new_version_path(spark, layer, name)
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return path, int(observed.get["rows"])
+
+
+def view_text(spark: SparkSession, layer: str, name: str) -> str:
+    """The query behind view ``layer.name``."""
+    return _describe(spark, layer, name)["View Text"]
+
+
+def switch_together(
+    spark: SparkSession, tables: dict[tuple[str, str], str], views: dict[tuple[str, str], str]
+) -> None:
+    """Point existing tables at new folders and give existing views new queries,
+    all or none: if a step fails, those before it are taken back."""
+    before = [(point_table_at, key, _describe(spark, *key)["Location"]) for key in tables]
+    before += [(_replace_view, key, view_text(spark, *key)) for key in views]
+    steps = [(point_table_at, key, path) for key, path in tables.items()]
+    steps += [(_replace_view, key, sql) for key, sql in views.items()]
+    done = 0
+    try:
+        for step, key, value in steps:
+            done += 1
+            step(spark, *key, value)
+    except Exception:
+        for step, key, value in before[:done]:
+            step(spark, *key, value)
+        raise
+
+
+def _replace_view(spark: SparkSession, layer: str, name: str, sql: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(layer, name)} AS {sql}")
+
+
 def replace_table(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Write ``df`` as the new contents of ``layer.name`` and return the stored table.
 
