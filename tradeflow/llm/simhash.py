@@ -12,6 +12,7 @@ with a common signature are linked by a spanning forest, never pair by pair.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,24 +27,31 @@ from .tables import row_key, stored
 
 BITS = 64
 
+# Shingles hashed at the same time.
+_SHINGLES = 1 << 14
+
+_PLAIN = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
+_REPEATED = re.compile(b"  +")
+
 
 def fingerprint(text: bytes, shingle: int = 3, seed: int = 42) -> int:
     """SimHash of the word shingles of ``text``, repeats included: a bit is set
     if it is set in over half of the shingles' hashes. ASCII letters are
     lower-cased. A text of fewer words is one shingle; without words it is 0."""
-    words = text.lower().split()
-    if not words:
+    joined = _REPEATED.sub(b" ", text.lower().translate(_PLAIN)).strip(b" ")
+    if not joined:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    n = max(1, len(words) - shingle + 1)
+    blanks = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    n = max(1, len(blanks) + 2 - shingle)
+    starts = np.concatenate([[0], blanks + 1])
+    ends = np.append(blanks, len(joined))[-n:]
     digest = xxhash.xxh64_intdigest
-    spans = zip(starts[:n].tolist(), ends[len(words) - n :].tolist())
-    hashes = np.fromiter((digest(joined[a:b], seed) for a, b in spans), np.uint64, n)
     ones = np.zeros(BITS, np.int64)
-    for at in range(0, n, 1 << 15):
-        part = hashes[at : at + (1 << 15)].astype("<u8").view(np.uint8).reshape(-1, 8)
+    for at in range(0, n, _SHINGLES):
+        stop = min(at + _SHINGLES, n)
+        spans = zip(starts[at:stop].tolist(), ends[at:stop].tolist())
+        hashes = np.fromiter((digest(joined[a:b], seed) for a, b in spans), np.uint64, stop - at)
+        part = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)
         ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
