@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -30,6 +31,9 @@ _BLANK, _SPACE, _LETTER, _NUMBER, _OTHER, _UNKNOWN = range(6)
 # Words remembered before the memory starts anew.
 _MOST_WORDS = 400_000
 
+# Words whose ids are held as lists at the same time.
+_AT_ONCE = 4096
+
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
@@ -105,21 +109,27 @@ class WordEncoder:
         return Tokenizer.from_str(self._definition)
 
     def _forget(self) -> None:
-        self._known: dict[int, int] = {}
+        # Hashes of the known words in order, and each word's number.
+        self._hashes = np.zeros(0, np.uint64)
+        self._numbers = np.zeros(0, np.int32)
         self._ids = np.zeros(1 << 20, np.uint32)
         self._ends = np.zeros(1 << 18, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        at, used = len(self._known), int(self._ends[len(self._known)])
-        encoded = [self._words.encode_ordinary(w) for w in words]
-        ids = np.array([i for e in encoded for i in e], np.uint32)
-        while used + len(ids) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while at + len(words) + 1 > len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[used : used + len(ids)] = ids
-        self._ends[at + 1 : at + len(words) + 1] = used + np.cumsum([len(e) for e in encoded])
-        self._known.update(zip(hashes, range(at, at + len(words))))
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        at, used = len(self._hashes), int(self._ends[len(self._hashes)])
+        for first in range(0, len(words), _AT_ONCE):
+            encoded = [self._words.encode_ordinary(w) for w in words[first : first + _AT_ONCE]]
+            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+            while used + len(ids) > len(self._ids):
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            while at + len(encoded) + 1 > len(self._ends):
+                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+            self._ids[used : used + len(ids)] = ids
+            self._ends[at + 1 : at + len(encoded) + 1] = used + np.cumsum([len(e) for e in encoded])
+            at, used = at + len(encoded), used + len(ids)
+        places = np.searchsorted(self._hashes, hashes)
+        self._numbers = np.insert(self._numbers, places, np.arange(at - len(words), at, dtype=np.int32))
+        self._hashes = np.insert(self._hashes, places, hashes)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, ends)``: the ids of all texts and where each text's ids end."""
@@ -138,13 +148,12 @@ class WordEncoder:
         ends = np.append(starts[1:], len(codes))
         hashes = scan.PrefixHash(codes.astype(np.uint64) * np.uint64(0xA0761D6478BD642F) + np.uint64(1)).between(starts, ends)
         found, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self._known) > _MOST_WORDS:
+        if len(self._hashes) > _MOST_WORDS:
             self._forget()
-        keys = found.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self._known]
+        new = np.flatnonzero(~np.isin(found, self._hashes, assume_unique=True))
         spans = zip(starts[first[new]].tolist(), ends[first[new]].tolist())
-        self._learn([keys[i] for i in new], [joined[a:b] for a, b in spans])
-        known = np.fromiter(map(self._known.__getitem__, keys), np.int64, len(keys))[inverse]
+        self._learn(found[new], [joined[a:b] for a, b in spans])
+        known = self._numbers[np.searchsorted(self._hashes, found)][inverse]
         begin, count = self._ends[known], self._ends[known + 1] - self._ends[known]
         word_ends = np.cumsum(count)
         ids = self._ids[np.repeat(begin - (word_ends - count), count) + np.arange(word_ends[-1])]
