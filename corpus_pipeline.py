@@ -8,6 +8,8 @@ executor never costs more than the stage at hand.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,25 @@ from tradeflow.llm.simhash import near_duplicates
 from tradeflow.llm.suffix_dedup import remove_repeated_bytes
 from tradeflow.llm.tables import row_key, stored
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+# Documents that a Python worker gets at once. Spark's default suits short rows:
+# of whole texts it fills hundreds of megabytes outside the heap.
+ROWS_IN_BATCH = 1000
+
+
+def _in_short_batches(stage: Stage) -> Stage:
+    """The stage, with the session set to ROWS_IN_BATCH from then on."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_IN_BATCH))
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
+@_in_short_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts
     without any letter. The model learns from the documents' own labels; without
@@ -30,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return predict_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 
+@_in_short_batches
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near copies, keep the document with the smallest id.
     Rows that repeat exactly are copies too."""
@@ -41,6 +62,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return rows.join(chosen, F.col("row") == F.col("chosen")).withColumn("copy", copy).where("copy = 1").select("document.*")
 
 
+@_in_short_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 200 bytes and more that occur in several places. A
     character that a cut leaves incomplete goes with it; a document that loses
@@ -50,6 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return cut.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
+@_in_short_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take every document as often as its source's share asks for: not at all,
     once, or up to three times as separate rows."""
@@ -58,6 +81,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(sized).where("copies > 0").select("document.whole", copies).select("whole.*")
 
 
+@_in_short_batches
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into windows of 2048 tokens, with
     the vocabulary ``byte_bpe_50k.json`` of the folder TOKENIZER_DIR."""

@@ -30,7 +30,7 @@ OPEN_CUT = 32
 # Without a boundary for this long, any place at this distance may be cut.
 _OPEN_STEP = 128
 _NEAREST = 8
-_BLOCK_CHARS = 1 << 20
+_BLOCK_CHARS = 1 << 19
 
 PIECES = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
