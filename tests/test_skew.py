@@ -6,6 +6,7 @@ import random
 
 from tradeflow.operators.relational import latest_per_key
 from tradeflow.operators.sequence import with_previous
+from tradeflow.plans.exposure import disruption_exposure_job
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -74,3 +75,13 @@ def test_previous_turn_with_a_hot_conversation(spark):
     for conv, turn, content in sorted(rows):
         assert got[(conv, turn)] == last.get(conv)
         last[conv] = content
+
+
+def test_exposure_view_splits_a_day(spark, sf0001):
+    def run():
+        rows = disruption_exposure_job(spark, sf0001)
+        return rows.count(), rows._jdf.queryExecution().executedPlan().toString()
+
+    split, plan = _with_settings(spark, SKEW_SETTINGS, run)
+    assert split == disruption_exposure_job(spark, sf0001).count() > 0
+    assert any("SortMergeJoin [band_day" in line and "day_part" in line for line in plan.splitlines())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.casts import parse_double, parse_iso_date, strict_date_sql
-from ..operators.bands import BAND_DAY, date_band_join, expand_anchors
+from ..operators.bands import BAND_DAY, DAY_PARTS, date_band_join, expand_anchors
 from ..operators.relational import rows_at_extreme
 from ..sources import catalog
 from ..sources.tables import read_source
@@ -111,8 +111,9 @@ def disruption_exposure_sql(disruptions_rel: str, imports_rel: str, days: int =
     """Spark SQL of the exposure view over two relations.
 
     Same plan shape as :func:`exposure_windows`: the band is expanded into
-    days, imports are reduced to the covered days before the distinct, and the
-    first bulletins are joined last. Adaptive execution broadcasts the event
+    days, imports are reduced to the covered days before the distinct, each day's
+    shipments are split into parts, because there are few days and all are heavy,
+    and the first bulletins are joined last. Adaptive execution broadcasts the event
     sides when they turn out small at run time.
     """
     shipment_cols = ", ".join(SHIPMENT_COLUMNS)
@@ -144,9 +145,14 @@ shipments AS (
   ) s
   LEFT SEMI JOIN band_days d ON s.arrival_day = d.band_day
 ),
+day_parts AS (
+  SELECT event_id, band_day, explode(sequence(0, {DAY_PARTS - 1})) AS day_part FROM anchors
+),
 matched AS (
   SELECT a.event_id, s.*
-  FROM anchors a JOIN shipments s ON s.arrival_day = a.band_day
+  FROM day_parts a
+  JOIN (SELECT *, CAST(pmod(xxhash64({shipment_cols}), {DAY_PARTS}) AS INT) AS part FROM shipments) s
+    ON s.arrival_day = a.band_day AND s.part = a.day_part
 ),
 firsts AS (
   SELECT d.*
