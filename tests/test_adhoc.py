@@ -41,6 +41,9 @@ def test_table_context_describes_every_dataset(published):
         "shipment_parties", "imports_party_metrics", "flat_imports_events",
         "imports_product_catalog", "supplier_product_catalog",
     }
+    parties = published.table("harmonized.shipment_parties")
+    known = {r[0] for r in parties.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").collect()}
+    assert set(rows["shipment_parties"].sample_rows) <= known
     metrics = rows["imports_party_metrics"]
     assert metrics.column_count == 36
     assert metrics.schema_ddl.endswith("meta_updated_at timestamp")

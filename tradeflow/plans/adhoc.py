@@ -34,6 +34,9 @@ PUBLISHED = (
 
 SAMPLE_ROWS = 3
 
+# Stored tables that hold the rows of a view, so that samples need not compute it.
+STORED_ROWS = {"shipment_parties": (catalog.ANALYTICS, metrics.METRICS_TABLE)}
+
 DEFAULT_QUERY = (
     "SELECT port_of_unlading, count(*) AS shipments, sum(estimated_shipment_value) AS total_value "
     "FROM shipment_parties GROUP BY port_of_unlading"
@@ -79,7 +82,8 @@ def expose_for_queries(spark: SparkSession) -> None:
 def _describe(spark: SparkSession, name: str, layer: str, sample_rows: int) -> DataFrame:
     df = spark.table(catalog.qualified(layer, name))
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
-    samples = df.limit(sample_rows).select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
+    stored = spark.table(catalog.qualified(*STORED_ROWS[name])).select(*df.columns) if name in STORED_ROWS else df
+    samples = stored.limit(sample_rows).select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("j"))
     return samples.agg(F.collect_list("j").alias("sample_rows")).select(
         F.lit(name).alias("table_name"),
         F.lit(len(df.columns)).cast("int").alias("column_count"),
