@@ -56,6 +56,14 @@ def test_band_join_is_an_equi_join(spark, sf0001):
     assert "HashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_exposure_pairs_are_formed_last(spark, sf0001):
+    """Nothing joins or shuffles pairs of bulletin and shipment, and each bulletin's
+    rows follow one another."""
+    plan = _plan(JOBS["disruption_exposure"](spark, sf0001))
+    first = next(line for line in plan.splitlines() if "Join" in line or "Exchange" in line)
+    assert "SortMergeJoin [band_day" in first
+
+
 def test_query_gate_stays_in_the_jvm(spark, sf0001):
     plan = _plan(JOBS["query_gate"](spark, sf0001))
     assert "EvalPython" not in plan
