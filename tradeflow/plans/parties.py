@@ -4,18 +4,17 @@ shipper and consignee filing, plus the reconciliation reports around it.
 Plan shape (at any scale):
 
 * "latest filing per bill" is an aggregate of the greatest run date per
-  (master, house), partially combined before its shuffle, joined back on
-  (master, house, run date) with NULL-safe keys. A bill or master holding a
-  large share of all filings is split by adaptive skew-join handling instead
-  of being sorted inside one task, as a window would.
+  (master, house), partially combined before its shuffle, joined back on the
+  bill and compared by date.
+* Whole filings are the bulk of the data, so each is shuffled once, by its bill:
+  keeping the latest ones, matching imports with parties and removing duplicates
+  all work on that placing. A master with many house bills spreads over tasks; the
+  filings of a single bill share one, where they are sorted on disk if need be.
 * NULL masters never match, so they are dropped before anything shuffles.
-* Masters without house bills are found from the per-bill latest-date
-  aggregate (one row per master and house), so imports are not scanned and
-  shuffled again for them: a master's set of house numbers is the same before
-  and after keeping the latest filings. Only imports without a house
-  number can belong to them.
-* Joins with a set of masters are null-safe, so that both sides are shuffled and
-  a master with a large share of the rows is split over tasks.
+* Only imports without a house number can belong to masters without house
+  bills; these and the parties of such masters are placed by master.
+* The reports on parts of the view (latest filings, house matches) join in several
+  steps, which lets adaptive execution split a heavy bill or master.
 * Text numbers and dates are converted on the import side before the joins;
   a present value that does not parse fails the job.
 """
@@ -34,7 +33,6 @@ from ..operators.relational import (
     latest_per_key,
     match_on_keys,
     match_on_parent,
-    union_distinct,
     with_key_in,
 )
 from ..sources import catalog
@@ -135,12 +133,11 @@ def master_only_matches(latest_imp: DataFrame, latest_par: DataFrame) -> DataFra
 
 
 def shipment_parties_frame(imports: DataFrame, party: DataFrame) -> DataFrame:
-    """Shipment parties as a DataFrame: house matches and master-only matches,
-    duplicates removed. Equal to the published view's rows."""
-    present = F.col(MASTER).isNotNull()
-    li = latest_imports(imports.where(present))
-    lp = latest_parties(party.where(present))
-    return union_distinct([house_matches(li, lp), master_only_matches(li, lp)])
+    """Shipment parties of two frames: the query of the published view over them."""
+    # The query's own braces are doubled, because the frames are put in by format fields.
+    sql = shipment_parties_sql("@imports", "@party").replace("{", "{{").replace("}", "}}")
+    sql = sql.replace("@imports", "{imports}").replace("@party", "{party}")
+    return imports.sparkSession.sql(sql, imports=imports, party=party)
 
 
 def unmatched_imports(imports: DataFrame, party: DataFrame) -> DataFrame:
@@ -212,58 +209,79 @@ def _typed_import_select(alias: str) -> str:
     return ",\n    ".join(parts)
 
 
+def _is_latest(filing: str, last: str) -> str:
+    """Whether date ``filing`` is ``last``, its bill's greatest one. Written as a
+    comparison, so that the join's only keys are those of the bill."""
+    return f"coalesce({filing} >= {last}, {last} IS NULL)"
+
+
 def shipment_parties_sql(imports_rel: str, party_rel: str) -> str:
     """Spark SQL of the shipment-parties view over two relations (table names
-    or parenthesised subqueries) with the imports and party columns."""
+    or parenthesised subqueries) with the imports and party columns.
+
+    Whole filings are shuffled once, by bill: picking the latest ones, matching
+    them and removing duplicates all need the same placing. Only filings of
+    masters without house bills are placed by master."""
     party_cols = ", ".join(f"p.{c}" for c in SHIPMENT_PARTY_COLUMNS)
     return f"""
-WITH imports_in AS (
-  SELECT * FROM {imports_rel} WHERE {MASTER} IS NOT NULL
+WITH house_imports AS (
+  SELECT * FROM {imports_rel} WHERE {MASTER} IS NOT NULL AND {HOUSE} IS NOT NULL
 ),
-party_in AS (
-  SELECT * FROM {party_rel} WHERE {MASTER} IS NOT NULL
+house_parties AS (
+  SELECT * FROM {party_rel} WHERE {MASTER} IS NOT NULL AND {HOUSE} IS NOT NULL
 ),
 import_latest_dates AS (
   SELECT {MASTER} AS k_master, {HOUSE} AS k_house, max(run_date) AS k_run_date
-  FROM imports_in GROUP BY {MASTER}, {HOUSE}
+  FROM house_imports GROUP BY {MASTER}, {HOUSE}
 ),
 party_latest_dates AS (
   SELECT {MASTER} AS k_master, {HOUSE} AS k_house, max(run_date) AS k_run_date
-  FROM party_in GROUP BY {MASTER}, {HOUSE}
-),
-latest_imports AS (
-  SELECT i.* FROM imports_in i JOIN import_latest_dates t
-    ON i.{MASTER} = t.k_master AND i.{HOUSE} <=> t.k_house AND i.run_date <=> t.k_run_date
-),
-latest_parties AS (
-  SELECT p.* FROM party_in p JOIN party_latest_dates t
-    ON p.{MASTER} = t.k_master AND p.{HOUSE} <=> t.k_house AND p.run_date <=> t.k_run_date
-),
-typed_imports AS (
-  SELECT
-    {_typed_import_select("i")}
-  FROM latest_imports i
+  FROM house_parties GROUP BY {MASTER}, {HOUSE}
 ),
 childless_masters AS (
-  SELECT k_master AS {MASTER} FROM import_latest_dates GROUP BY k_master HAVING count(k_house) = 0
+  SELECT {MASTER} AS k_master, max(run_date) AS k_run_date
+  FROM {imports_rel} WHERE {MASTER} IS NOT NULL GROUP BY {MASTER} HAVING count({HOUSE}) = 0
 ),
 house_pairs AS (
-  SELECT i.*, {party_cols}
-  FROM typed_imports i JOIN latest_parties p
-    ON i.{MASTER} = p.{MASTER} AND i.{HOUSE} = p.{HOUSE}
+  SELECT DISTINCT i.*, {party_cols}
+  FROM (
+    SELECT
+    {_typed_import_select("i")}
+    FROM house_imports i JOIN import_latest_dates t
+      ON i.{MASTER} = t.k_master AND i.{HOUSE} = t.k_house AND {_is_latest("i.run_date", "t.k_run_date")}
+  ) i
+  JOIN (
+    SELECT p.* FROM house_parties p JOIN party_latest_dates t
+      ON p.{MASTER} = t.k_master AND p.{HOUSE} = t.k_house AND {_is_latest("p.run_date", "t.k_run_date")}
+  ) p ON i.{MASTER} = p.{MASTER} AND i.{HOUSE} = p.{HOUSE}
 ),
 fallback_parties AS (
-  SELECT p.* FROM latest_parties p
-  LEFT SEMI JOIN childless_masters c ON p.{MASTER} <=> c.{MASTER}
+  SELECT p.{MASTER}, {party_cols}
+  FROM house_parties p
+  JOIN (
+    SELECT d.* FROM party_latest_dates d LEFT SEMI JOIN childless_masters c ON d.k_master = c.k_master
+  ) t ON p.{MASTER} = t.k_master AND p.{HOUSE} = t.k_house AND {_is_latest("p.run_date", "t.k_run_date")}
+  UNION ALL
+  SELECT p.{MASTER}, {party_cols}
+  FROM (SELECT * FROM {party_rel} WHERE {MASTER} IS NOT NULL AND {HOUSE} IS NULL) p
+  JOIN (
+    SELECT {MASTER} AS k_master, max(run_date) AS k_run_date
+    FROM {party_rel} WHERE {MASTER} IS NOT NULL AND {HOUSE} IS NULL GROUP BY {MASTER}
+  ) t ON p.{MASTER} = t.k_master AND {_is_latest("p.run_date", "t.k_run_date")}
 ),
 master_pairs AS (
-  SELECT i.*, {party_cols}
-  FROM (SELECT * FROM typed_imports WHERE {HOUSE} IS NULL) i
-  LEFT SEMI JOIN childless_masters c ON i.{MASTER} <=> c.{MASTER}
+  SELECT DISTINCT i.*, {party_cols}
+  FROM (
+    SELECT
+    {_typed_import_select("i")}
+    FROM (SELECT * FROM {imports_rel} WHERE {MASTER} IS NOT NULL AND {HOUSE} IS NULL) i
+    JOIN childless_masters c
+      ON i.{MASTER} = c.k_master AND {_is_latest("i.run_date", "c.k_run_date")}
+  ) i
   JOIN fallback_parties p ON i.{MASTER} = p.{MASTER}
 )
 SELECT * FROM house_pairs
-UNION
+UNION ALL
 SELECT * FROM master_pairs
 """
 
