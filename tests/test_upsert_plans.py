@@ -1,6 +1,6 @@
 """Upserts compare keys only; whole stored rows are not shuffled for a few keys."""
 
-from tradeflow.plans.metrics import upsert_rows
+from tradeflow.plans.metrics import merge_as_written, upsert_rows
 
 COLUMNS = "master_bill_of_lading_number string, house_bill_of_lading_number string, v int"
 
@@ -18,3 +18,7 @@ def _values(rows):
 
 def test_upsert_replaces_groups_by_key(spark):
     assert _values(upsert_rows(*_states(spark))) == [4, 5, 6, 7]
+
+
+def test_merge_repeats_a_row_for_each_match(spark):
+    assert _values(merge_as_written(*_states(spark))) == [3, 4, 5, 5, 6, 7]

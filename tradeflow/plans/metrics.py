@@ -103,24 +103,17 @@ def merge_as_written(target: DataFrame, source: DataFrame, keys=BILL_KEY) -> Dat
     """A merge matching on plain equality of every key column: a matched target
     row takes the values of each source row of its key, unmatched source rows
     are inserted, and other target rows stay. Rows with a NULL key part never
-    match, so they are inserted again on every run."""
-    tmp = [f"__src_{k}" for k in keys]
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    source_keys = source.where(present).select(*keys).distinct()
-    target_keys = target.where(present).select(*keys).distinct()
-    matched = source_keys.join(target_keys, list(keys), "inner")
-    kept = target.join(matched, list(keys), "left_anti").select(*target.columns)
-    renamed = source.select(*[F.col(c).alias(f"__src_{c}") for c in target.columns])
-    updated = (
-        target.join(matched, list(keys), "left_semi")
-        .select(*keys)
-        .join(renamed, [F.col(k) == F.col(t) for k, t in zip(keys, tmp)], "inner")
-        .select(*[F.col(f"__src_{c}").alias(c) for c in target.columns])
-    )
-    inserted = source.join(target_keys, list(keys), "left_anti").select(*target.columns)
-    return kept.unionByName(updated).unionByName(inserted)
+    match, so they are inserted again on every run.
+
+    What comes of a source row is therefore the row itself, once for each target
+    row of its key and at least once."""
+    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    source = stored(source.select(*target.columns))
+    repeated = target.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__times")).where("__times > 1")
+    side, _ = broadcast_if_small(stored(repeated))
+    times = F.sequence(F.lit(1).cast("long"), F.coalesce("__times", F.lit(1)))
+    taken = source.join(side, list(keys), "left").withColumn("__time", F.explode(times)).select(*target.columns)
+    return without_keys(target, source, keys, null_safe=False).unionByName(taken)
 
 
 def store_metrics(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, int]:
