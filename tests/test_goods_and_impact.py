@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeflow.operators.medians import exact_medians
-from tradeflow.plans import amendments, goods, impact
+from tradeflow.plans import amendments, exposure, goods, impact
 from tradeflow.sources.tables import DISRUPTIONS_SCHEMA, IMPORTS_SCHEMA, SUPPLIERS_SCHEMA
 
 DAY = dt.date(2024, 3, 1)
@@ -128,3 +128,25 @@ def test_bills_that_arrive_again_count_once_in_a_window(spark):
 def test_company_names(spark, name, folded):
     row = spark.createDataFrame([(name,)], "n string").select(impact.company_name(F.col("n"))).first()
     assert row[0] == folded
+
+
+def test_bills_count_once_per_company_whatever_days_they_arrive_on(spark):
+    """Made-up bills with several arrival days, and companies listed for several events."""
+    days = {"A": (1, 9), "B": (1, 2), "C": (9,), "D": (20, 5)}
+    rows = [
+        {"master_bill_of_lading_number": bill, "estimated_arrival_date": f"2024-03-{day:02}"} for bill, due in days.items() for day in due
+    ]
+    bulletins = [
+        {"event_id": day, "event_update_date": dt.datetime(2024, 3, day, 12), "event_companies_potentially_affected": names}
+        for day, names in ((2, "Acme Inc, Bolt"), (10, "acme; Cog"), (28, "Cog, Dyn"))
+    ]
+    tables = [frame(spark, DISRUPTIONS_SCHEMA, bulletins), frame(spark, IMPORTS_SCHEMA, rows), frame(spark, SUPPLIERS_SCHEMA, [])]
+    found = impact.exposure_by_company(*tables)
+    assert {tuple(r)[:3] for r in found.collect()} == {("acme", 2, 3), ("bolt", 1, 2), ("cog", 1, 2)}
+
+
+def test_companies_are_not_paired_with_bills(spark):
+    """A thousand bills of one day make one row to count for each company."""
+    bills = spark.range(1000).select(F.col("id").alias("bill"), F.lit(DAY).alias("arrival_day"))
+    counts = exposure.bills_by_days(bills, ["bill"])
+    assert [tuple(r) for r in counts.collect()] == [([DAY], 1000)]

@@ -12,6 +12,8 @@ days some event covers (see :mod:`tradeflow.operators.bands`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,7 @@ SHIPMENT_OUTPUT = tuple(
 EXPOSURE_VIEW = "flat_imports_events"
 
 ANCHOR_DATE = "anchor_date"
+ARRIVAL_DAY = "arrival_day"
 
 
 def event_spans(disruptions: DataFrame) -> DataFrame:
@@ -203,6 +206,35 @@ def exposed_shipments(events: DataFrame, imports: DataFrame, days: int = 1) -> D
     return keyed.join(F.broadcast(covered), BAND_DAY, "left_semi").drop(BAND_DAY)
 
 
+def event_days(events: DataFrame, days: int = 1) -> DataFrame:
+    """Each event with every day that lies within ``days`` of its anchor date."""
+    return expand_anchors(events, ANCHOR_DATE, days, days).withColumnRenamed(BAND_DAY, ARRIVAL_DAY)
+
+
+def bills_by_days(shipments: DataFrame, bill: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How many bills (values of ``bill``) have exactly the same arrival days, per
+    ``by``. Bills grow with the data; the sets of days they fall into hardly do."""
+    days = F.sort_array(F.collect_set(ARRIVAL_DAY)).alias("arrival_days")
+    return shipments.groupBy(*by, *bill).agg(days).groupBy(*by, "arrival_days").agg(F.count(F.lit(1)).alias("n"))
+
+
+def bills_due(wanted: DataFrame, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per set of days in column ``days``, and per ``by``: the bills that arrive on
+    any of them, from the counts of :func:`bills_by_days`.
+
+    A bill counts at the first day that both sets have, so none counts twice and
+    nothing has to be made distinct.
+    """
+    days = wanted.select("days").distinct().withColumn(ARRIVAL_DAY, F.explode("days"))
+    first = F.array_min(F.array_intersect("days", "arrival_days"))
+    return (
+        days.join(counts.withColumn(ARRIVAL_DAY, F.explode("arrival_days")), ARRIVAL_DAY)
+        .where(F.col(ARRIVAL_DAY) == first)
+        .groupBy("days", *by)
+        .agg(F.sum("n").alias("bills"))
+    )
+
+
 def _bulletin_events(disruptions: DataFrame, events: DataFrame) -> DataFrame:
     """The first bulletins of the events, with the anchor date."""
     return first_bulletins(disruptions).join(events.select("event_id", ANCHOR_DATE), "event_id")

@@ -11,7 +11,7 @@ from ..operators.bands import date_band_join
 from ..operators.lineage import stored
 from ..operators.relational import null_safe_match
 from ..sources.tables import BILL_KEY, read_source
-from .exposure import ANCHOR_DATE, dated_events, dated_exposure, event_spans, exposed_shipments
+from .exposure import ARRIVAL_DAY, bills_by_days, bills_due, dated_events, event_days, event_spans, exposed_shipments
 from .parties import latest_imports, shipment_parties_job
 
 MASTER, HOUSE = BILL_KEY
@@ -103,30 +103,25 @@ def exposure_by_company(disruptions: DataFrame, imports: DataFrame, suppliers: D
     """Per company that bulletins list as affected: events with exposed bills,
     their distinct bills, and the catalog companies of that name.
 
-    Events of one day share their bills, and companies listed for the same days
-    share their count, so bills are counted once per different set of days.
+    Companies and bills never meet: bills are first counted per set of arrival
+    days, and companies add up the counts of the days around their events.
     """
     listed = disruptions.select(
         "event_id", F.explode(F.split("event_companies_potentially_affected", "[,;]", -1)).alias("name")
     )
     listed = listed.select("event_id", company_name(F.col("name")).alias("company_name")).where("company_name != ''").distinct()
     events = dated_events(disruptions)
-    bills = dated_exposure(events, imports).where(F.col(MASTER).isNotNull()).select(ANCHOR_DATE, *BILL_KEY).distinct()
-    bills = stored(bills)
-    exposed = events.join(bills.select(ANCHOR_DATE).distinct(), ANCHOR_DATE, "left_semi").select("event_id", ANCHOR_DATE)
+    shipments = exposed_shipments(events, imports).where(F.col(MASTER).isNotNull())
+    shipments = shipments.withColumn(ARRIVAL_DAY, parse_iso_date("estimated_arrival_date"))
+    bills = stored(bills_by_days(shipments, BILL_KEY))
+    arrivals = bills.select(F.explode("arrival_days").alias(ARRIVAL_DAY)).distinct()
+    exposed = event_days(events).join(arrivals, ARRIVAL_DAY, "left_semi").select("event_id", ARRIVAL_DAY)
     names = stored(
         listed.join(exposed, "event_id")
         .groupBy("company_name")
-        .agg(F.count(F.lit(1)).alias("events"), F.sort_array(F.collect_set(ANCHOR_DATE)).alias("days"))
-    )
-    days = names.select("days").distinct().select("days", F.explode("days").alias(ANCHOR_DATE))
-    counts = (
-        days.join(bills, ANCHOR_DATE)
-        .select("days", *BILL_KEY)
-        .distinct()
-        .groupBy("days")
-        .agg(F.count(F.lit(1)).alias("bills"))
+        .agg(F.countDistinct("event_id").alias("events"), F.sort_array(F.collect_set(ARRIVAL_DAY)).alias("days"))
     )
+    counts = bills_due(names, bills)
     known = suppliers.where(F.col("company_id").isNotNull()).select(
         "company_id", F.explode(F.array("company_name", "company_legal_name")).alias("name")
     )
