@@ -150,3 +150,22 @@ def test_companies_are_not_paired_with_bills(spark):
     bills = spark.range(1000).select(F.col("id").alias("bill"), F.lit(DAY).alias("arrival_day"))
     counts = exposure.bills_by_days(bills, ["bill"])
     assert [tuple(r) for r in counts.collect()] == [([DAY], 1000)]
+
+
+def test_bills_are_not_paired_with_regions(spark):
+    """Made-up bills without a house number are exposure rows, but no bills. Regions
+    meet counts of bills, so nothing counts the distinct bills of a region."""
+    rows = [
+        {"master_bill_of_lading_number": bill, "house_bill_of_lading_number": house, "estimated_arrival_date": f"2024-03-{day:02}"}
+        for bill, house, day in (("A", "1", 1), ("A", "1", 9), ("B", None, 9), ("C", None, 20), ("D", "1", 2), ("D", "1", 2))
+    ]
+    bulletins = [
+        {"event_id": day, "event_publication_date": when, "event_update_date": when, "event_regions_potentially_affected": names}
+        for day, names in ((2, "North; South"), (10, "South, "), (20, "East"), (28, "West"))
+        for when in [dt.datetime(2024, 3, day, 12)]
+    ]
+    found = exposure.exposure_by_region(frame(spark, DISRUPTIONS_SCHEMA, bulletins), frame(spark, IMPORTS_SCHEMA, rows))
+    rows = {r["region"]: (r["events"], r["bills"], r["exposure_rows"]) for r in found.collect()}
+    assert rows == {"North": (1, 2, 2), "South": (2, 2, 4), "East": (1, 0, 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct event_id" in plan and "count(distinct bill" not in plan

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from ..functions.casts import parse_double, parse_iso_date, strict_date_sql
 from ..operators.bands import BAND_DAY, DAY_PARTS, date_band_join, expand_anchors
+from ..operators.lineage import stored
 from ..operators.relational import rows_at_extreme
 from ..sources import catalog
-from ..sources.tables import read_source
+from ..sources.tables import BILL_KEY, read_source
 from .parties import shipment_parties_job
 
 # The imports columns that describe a shipment in the exposure datasets.
@@ -282,25 +283,25 @@ def _side_by_side(left: DataFrame, right: DataFrame, key: list[str], values: lis
 def exposure_by_label(disruptions: DataFrame, imports: DataFrame, label: Column, name: str) -> DataFrame:
     """Per ``label`` of the first bulletins, as column ``name``: distinct exposed
     events, distinct exposed bills (master and house both present) and exposure
-    rows (a shipment counts once for every bulletin and mention)."""
+    rows (a shipment counts once for every bulletin and mention). Labels meet
+    counts per day and per set of days, never single bills."""
     events = dated_events(disruptions)
-    labels = _bulletin_events(disruptions, events).select(ANCHOR_DATE, "event_id", label.alias(name))
-    bill = F.when(
-        F.col("master_bill_of_lading_number").isNotNull() & F.col("house_bill_of_lading_number").isNotNull(),
-        F.struct("master_bill_of_lading_number", "house_bill_of_lading_number"),
-    )
-    bills = dated_exposure(events, imports).groupBy(ANCHOR_DATE, bill.alias("bill")).agg(F.count(F.lit(1)).alias("n"))
-    by_bill = (
-        bills.join(labels.select(ANCHOR_DATE, name).distinct(), ANCHOR_DATE)
-        .groupBy(name)
-        .agg(F.countDistinct("bill").alias("bills"))
-    )
+    labels = _bulletin_events(disruptions, events).select("event_id", label.alias(name))
+    shipments = exposed_shipments(events, imports.select(*SHIPMENT_COLUMNS)).distinct()
+    day = parse_iso_date("estimated_arrival_date").alias(ARRIVAL_DAY)
+    arrivals = stored(shipments.groupBy(day, *BILL_KEY).agg(F.count(F.lit(1)).alias("n")))
+    around = event_days(events).select("event_id", ARRIVAL_DAY)
+    rows = around.join(arrivals.groupBy(ARRIVAL_DAY).agg(F.sum("n").alias("n")), ARRIVAL_DAY)
     by_event = (
-        labels.join(bills.groupBy(ANCHOR_DATE).agg(F.sum("n").alias("n")), ANCHOR_DATE)
+        labels.join(rows.groupBy("event_id").agg(F.sum("n").alias("n")), "event_id")
         .groupBy(name)
         .agg(F.countDistinct("event_id").alias("events"), F.sum("n").alias("exposure_rows"))
     )
-    return _side_by_side(by_event, by_bill, [name], ["events", "bills", "exposure_rows"])
+    days = labels.join(rows, "event_id").groupBy(name).agg(F.sort_array(F.collect_set(ARRIVAL_DAY)).alias("days"))
+    bills = bills_by_days(arrivals.where(" AND ".join(f"{k} IS NOT NULL" for k in BILL_KEY)), BILL_KEY)
+    by_bill = days.join(bills_due(days, bills), "days").select(name, "bills")
+    both = _side_by_side(by_event, by_bill, [name], ["events", "bills", "exposure_rows"])
+    return both.withColumn("bills", F.coalesce("bills", F.lit(0).cast("long")))
 
 
 def exposure_by_severity(disruptions: DataFrame, imports: DataFrame) -> DataFrame:
