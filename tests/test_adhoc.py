@@ -16,6 +16,14 @@ def test_query_over_published_datasets(published):
     assert n == published.table("harmonized.shipment_parties").count()
 
 
+def test_query_reads_rows_just_stored_instead_of_matching_filings_again(published):
+    view = published.table("harmonized.shipment_parties")
+    found = read_only_query(published, "SELECT * FROM shipment_parties", {("analytics", "imports_party_metrics")})
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.dtypes == view.dtypes
+    assert found.exceptAll(view).isEmpty() and view.exceptAll(found).isEmpty()
+
+
 @pytest.mark.parametrize(
     "sql",
     [

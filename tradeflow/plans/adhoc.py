@@ -13,6 +13,7 @@ files by path or call reflective functions).
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,11 @@ class RefusedQuery(ValueError):
     """The SQL text is not a single read-only query."""
 
 
-def publish_datasets(spark: SparkSession, source_dir: str) -> None:
+def publish_datasets(spark: SparkSession, source_dir: str) -> set[tuple[str, str]]:
     """Register the sources and make every published dataset available:
     views are (re)published, stored tables are built when missing or when their
-    present version comes from another source."""
+    present version comes from another source. Return the ``(layer, name)`` of the
+    tables built."""
     catalog.register_sources(spark, source_dir)
     parties.publish_shipment_parties(spark)
     exposure.publish_disruption_exposure(spark)
@@ -67,16 +69,24 @@ def publish_datasets(spark: SparkSession, source_dir: str) -> None:
             lambda: keywords.reload_supplier_keywords(spark, catalog.raw_table(spark, "suppliers")),
         ),
     )
+    built = set()
     for layer, name, build in builders:
         if not store.built_from(spark, layer, name, source_dir):
             build()
             store.remember_source(spark, layer, name, source_dir)
+            built.add((layer, name))
+    return built
 
 
-def expose_for_queries(spark: SparkSession) -> None:
-    """Let ad hoc SQL name each published dataset without its layer."""
+def expose_for_queries(spark: SparkSession, built: Collection[tuple[str, str]] = ()) -> None:
+    """Let ad hoc SQL name each published dataset without its layer. A view whose
+    rows are in one of the tables just ``built`` is read from there, so that its
+    query does not run a second time."""
     for name, layer in PUBLISHED:
-        spark.table(catalog.qualified(layer, name)).createOrReplaceTempView(name)
+        rows = spark.table(catalog.qualified(layer, name))
+        if STORED_ROWS.get(name) in built:
+            rows = spark.table(catalog.qualified(*STORED_ROWS[name])).select(*rows.columns)
+        rows.createOrReplaceTempView(name)
 
 
 def _describe(spark: SparkSession, name: str, layer: str, sample_rows: int) -> DataFrame:
@@ -115,9 +125,10 @@ def check_read_only(spark: SparkSession, sql: str) -> str:
     return body
 
 
-def read_only_query(spark: SparkSession, sql: str) -> DataFrame:
-    """Run ``sql`` over the published datasets if it only reads."""
-    expose_for_queries(spark)
+def read_only_query(spark: SparkSession, sql: str, built: Collection[tuple[str, str]] = ()) -> DataFrame:
+    """Run ``sql`` over the published datasets if it only reads. ``built`` names the
+    stored tables that are known to be as new as the views."""
+    expose_for_queries(spark, built)
     return spark.sql(check_read_only(spark, sql))
 
 
@@ -138,5 +149,4 @@ def table_context_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def read_only_query_job(spark: SparkSession, source_dir: str, sql: str = DEFAULT_QUERY) -> DataFrame:
     """Run a caller's SQL over the published datasets if it only reads."""
-    publish_datasets(spark, source_dir)
-    return read_only_query(spark, sql)
+    return read_only_query(spark, sql, publish_datasets(spark, source_dir))
