@@ -62,6 +62,18 @@ def test_shipment_parties_are_not_shuffled_again_once_matched(spark, sf0001):
     assert "Union" in matched and "Exchange" not in matched
 
 
+def test_past_states_are_compared_where_their_bills_lie(spark, sf0001):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = _plan(JOBS["shipment_parties_changes"](spark, sf0001))
+    finally:
+        spark.conf.set(threshold, before)
+    compared = plan[: plan.index("Join")]
+    assert "sum(__side" in compared and "Exchange" not in compared
+
+
 def test_band_join_is_an_equi_join(spark, sf0001):
     plan = _plan(JOBS["disruption_exposure"](spark, sf0001))
     assert "Generate explode(sequence" in plan

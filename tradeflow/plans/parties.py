@@ -22,6 +22,7 @@ Plan shape (at any scale):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,13 +216,18 @@ def _is_latest(filing: str, last: str) -> str:
     return f"coalesce({filing} >= {last}, {last} IS NULL)"
 
 
-def shipment_parties_sql(imports_rel: str, party_rel: str) -> str:
+# The two kinds of rows of the view: matched by house bill, and by master alone.
+PAIRS = ("house_pairs", "master_pairs")
+
+
+def shipment_parties_sql(imports_rel: str, party_rel: str, pairs: Sequence[str] = PAIRS) -> str:
     """Spark SQL of the shipment-parties view over two relations (table names
     or parenthesised subqueries) with the imports and party columns.
 
     Whole filings are shuffled once, by bill: picking the latest ones, matching
     them and removing duplicates all need the same placing. Only filings of
-    masters without house bills are placed by master."""
+    masters without house bills are placed by master. ``pairs`` names the kinds of
+    rows to return."""
     party_cols = ", ".join(f"p.{c}" for c in SHIPMENT_PARTY_COLUMNS)
     return f"""
 WITH house_imports AS (
@@ -280,9 +286,7 @@ master_pairs AS (
   ) i
   JOIN fallback_parties p ON i.{MASTER} = p.{MASTER}
 )
-SELECT * FROM house_pairs
-UNION ALL
-SELECT * FROM master_pairs
+{" UNION ALL ".join(f"SELECT * FROM {kind}" for kind in pairs)}
 """
 
 
@@ -294,12 +298,12 @@ def publish_shipment_parties(spark: SparkSession) -> DataFrame:
     return catalog.publish_view(spark, catalog.HARMONIZED, SHIPMENT_PARTIES_VIEW, sql)
 
 
-def shipment_parties_as_of_sql(as_of: dt.date) -> str:
+def shipment_parties_as_of_sql(as_of: dt.date, pairs: Sequence[str] = PAIRS) -> str:
     """Shipment parties over the filings made on or before ``as_of``."""
     day = as_of.isoformat()
     imp = f"(SELECT * FROM {catalog.qualified(catalog.RAW, 'imports')} WHERE run_date <= DATE'{day}')"
     par = f"(SELECT * FROM {catalog.qualified(catalog.RAW, 'party')} WHERE run_date <= DATE'{day}')"
-    return shipment_parties_sql(imp, par)
+    return shipment_parties_sql(imp, par, pairs)
 
 
 # ---------------------------------------------------------------- jobs
@@ -331,13 +335,17 @@ def shipment_parties_changes_job(
 ) -> DataFrame:
     """Shipment-party rows added and removed between the state as of
     ``before`` and the state as of ``after`` (amended and new filings), as
-    multiset differences tagged 'insert' or 'delete'."""
+    multiset differences tagged 'insert' or 'delete'.
+
+    No row is of both kinds of pairs. Within a kind, both states are placed alike, so
+    they are compared where they are, without another shuffle."""
     from .keywords import snapshot_diff
 
     _sources(spark, source_dir)
-    return snapshot_diff(
-        spark.sql(shipment_parties_as_of_sql(before)), spark.sql(shipment_parties_as_of_sql(after))
-    )
+    changes = [
+        snapshot_diff(*[spark.sql(shipment_parties_as_of_sql(day, [kind])) for day in (before, after)]) for kind in PAIRS
+    ]
+    return changes[0].unionByName(changes[1])
 
 
 def shipment_parties_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
