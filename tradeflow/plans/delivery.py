@@ -5,8 +5,9 @@ written first, beside what is in use; then all tables and views are switched.
 A run that fails on the way leaves every dataset as it was.
 
 Work follows the delivery: shipment parties are computed anew only for masters
-with new filings. The metrics of the others are copied with the new audit time,
-and keywords of filings known before are copied too.
+with new filings, and the few whose hashes cannot be told from theirs. The metrics
+of the others are copied with the new audit time, and keywords of filings known
+before are copied too.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.casts import parse_iso_date
 from ..operators.lineage import stored
-from ..operators.relational import with_key_in
+from ..operators.slots import KeySlots
 from ..sources import catalog, store
 from ..sources.tables import BILL_KEY, read_source, source_path
 from . import exposure, keywords, metrics, parties
@@ -30,13 +32,14 @@ MASTER = BILL_KEY[0]
 
 
 def _digest(columns) -> F.Column:
-    """One value for the values of all columns. NULLs are left out by name."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+    """One short value for the values of all columns. NULLs are left out by name."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> tuple[int, int]:
     """Rows added and removed between two states, compared as multisets."""
-    kinds = keywords.snapshot_diff(before, after).groupBy("change_type").count().collect()
+    digests = [rows.select(_digest(before.columns).alias("row")) for rows in (before, after)]
+    kinds = keywords.snapshot_diff(*digests).groupBy("change_type").count().collect()
     found = {r[0]: r[1] for r in kinds}
     return found.get("insert", 0), found.get("delete", 0)
 
@@ -50,36 +53,47 @@ def _bulletins(disruptions: DataFrame, events: DataFrame, state: str) -> DataFra
     )
 
 
-def _shipments(imports: DataFrame, events: DataFrame, state: str) -> DataFrame:
-    """Exposed shipments per anchor date, as the exposure view shows them."""
-    shipment = _digest([F.col(c) for c, _ in exposure.SHIPMENT_OUTPUT])
-    return exposure.dated_exposure(events, imports).groupBy(
-        F.col(exposure.ANCHOR_DATE).alias(f"{state}_date"), shipment.alias("shipment")
-    ).agg(F.count(F.lit(1)).alias("shipments"))
+def _shipment_counts(events: DataFrame, known: DataFrame, arrived: DataFrame | None) -> DataFrame:
+    """``(day, old, new, shipments)``: how many shipments due on a day the exposure
+    view shows ``old`` times before and ``new`` times after a delivery."""
+    columns = exposure.SHIPMENT_COLUMNS
+    filings = known.select(*columns, F.lit(1).alias("old"))
+    if arrived is not None:
+        filings = filings.unionByName(arrived.select(*columns, F.lit(0).alias("old")))
+    due = parse_iso_date("estimated_arrival_date").alias("day")
+    shown = _digest([F.col(c) for c, _ in exposure.SHIPMENT_OUTPUT]).alias("shipment")
+    # Of a shipment's columns, the view leaves out the arrival date only.
+    distinct = exposure.exposed_shipments(events, filings).groupBy(due, shown, "actual_date_of_arrival").agg(F.max("old").alias("old"))
+    times = distinct.groupBy("day", "shipment").agg(F.sum("old").alias("old"), F.count(F.lit(1)).alias("new"))
+    return times.groupBy("day", "old", "new").agg(F.count(F.lit(1)).alias("shipments"))
 
 
-def exposure_changes(before: tuple[DataFrame, DataFrame], after: tuple[DataFrame, DataFrame]) -> tuple[int, int, int]:
-    """Rows of the exposure view before, added and removed, from both states'
-    ``(disruptions, imports)``.
+def exposure_changes(
+    disruptions: tuple[DataFrame, DataFrame], known: DataFrame, arrived: DataFrame | None = None
+) -> tuple[int, int, int]:
+    """Rows of the exposure view before a delivery, added and removed by it, from
+    the bulletins before and after, the imports known before and those that arrived.
 
     The view pairs bulletins with shipments. Bulletins that have the same dates
-    and numbers in both states change alike, so shipments are compared once for
-    each such kind of bulletin, and no pair of the view is formed.
+    and numbers in both states change alike, and so do the shipments of a day that
+    are shown equally often. Only the numbers of both are paired.
     """
-    states = {"old": before, "new": after}
-    events = {state: stored(exposure.dated_events(disruptions)) for state, (disruptions, _) in states.items()}
-    old, new = (_bulletins(disruptions, events[state], state) for state, (disruptions, _) in states.items())
+    events = {state: stored(exposure.dated_events(rows)) for state, rows in zip(("old", "new"), disruptions)}
+    old, new = (_bulletins(rows, events[state], state) for state, rows in zip(events, disruptions))
     kind = ["old_date", "old_times", "new_date", "new_times"]
-    kinds = stored(old.join(new, "bulletin", "full").groupBy(*kind).agg(F.count(F.lit(1)).alias("bulletins")))
-    rows = []
-    for state, (_, imports) in states.items():
-        matched = kinds.join(_shipments(imports, events[state], state), f"{state}_date")
-        rows.append(matched.select(*kind, "bulletins", "shipment", (F.col(f"{state}_times") * F.col("shipments")).alias(state)))
-    sides = [F.coalesce(F.sum(state), F.lit(0)).alias(state) for state in states]
-    compared = rows[0].unionByName(rows[1], allowMissingColumns=True).groupBy(*kind, "bulletins", "shipment").agg(*sides)
-    gained = F.col("bulletins") * (F.col("new") - F.col("old"))
-    total = compared.agg(
-        F.sum(F.col("bulletins") * F.col("old")), F.sum(F.greatest(gained, F.lit(0))), F.sum(F.greatest(-gained, F.lit(0)))
+    kinds = old.join(new, "bulletin", "full").groupBy(*kind).agg(F.count(F.lit(1)).alias("bulletins"))
+    around = {state: F.sequence(F.date_sub(f"{state}_date", 1), F.date_add(f"{state}_date", 1)) for state in events}
+    none = F.array().cast("array<date>")
+    days = F.array_union(*[F.coalesce(dates, none) for dates in around.values()])
+    counts = _shipment_counts(events["old"].unionByName(events["new"]), known, arrived)
+    paired = kinds.withColumn("day", F.explode(days)).join(counts, "day")
+    shown = {
+        state: F.when(F.array_contains(dates, F.col("day")), F.col(f"{state}_times") * F.col(state)).otherwise(0)
+        for state, dates in around.items()
+    }
+    pairs, gained = F.col("bulletins") * F.col("shipments"), shown["new"] - shown["old"]
+    total = paired.agg(
+        F.sum(pairs * shown["old"]), F.sum(pairs * F.greatest(gained, F.lit(0))), F.sum(pairs * F.greatest(-gained, F.lit(0)))
     ).first()
     return tuple(int(n or 0) for n in total)
 
@@ -107,22 +121,21 @@ def take_delivery(spark: SparkSession, delivery_dir: str, as_of: dt.datetime | N
     report, tables = {}, {}
 
     # Shipment parties and their metrics change only for masters with new filings.
+    # The metrics hold the shipment parties as they were.
     key = (catalog.ANALYTICS, metrics.METRICS_TABLE)
     current = spark.table(catalog.qualified(*key))
     rows_before = current.count()
     fresh = [arrived[name].select(MASTER) for name in ("imports", "party") if name in arrived]
-    fresh = stored((fresh[0].unionByName(fresh[-1]) if fresh else before["imports"].select(MASTER).limit(0)).distinct())
-    states = [
-        stored(parties.shipment_parties_frame(*[with_key_in(state[name], fresh, MASTER) for name in ("imports", "party")]))
-        for state in (before, after)
-    ]
-    added, removed = changed_rows(*states)
+    fresh = KeySlots(fresh[0].unionByName(fresh[-1]) if fresh else before["imports"].select(MASTER).limit(0), MASTER)
+    renewed = parties.shipment_parties_frame(*[fresh.inside(after[name]) for name in ("imports", "party")])
+    kept = fresh.outside(current).withColumn(metrics.UPDATED_AT, F.lit(as_of).cast("timestamp"))
+    tables[key], _ = store.write_version(spark, kept.unionByName(metrics.add_metrics(renewed, as_of)), *key)
+    states = (current, spark.read.schema(current.schema).parquet(tables[key]))
+    added, removed = changed_rows(*[fresh.inside(rows).select(*parties.SHIPMENT_PARTIES_COLUMNS) for rows in states])
     report["shipment_parties"] = report[metrics.METRICS_TABLE] = rows_before, added, removed
-    kept = with_key_in(current, fresh, MASTER, "left_anti").withColumn(metrics.UPDATED_AT, F.lit(as_of).cast("timestamp"))
-    tables[key], _ = store.write_version(spark, kept.unionByName(metrics.add_metrics(states[1], as_of)), *key)
 
-    pairs = [(state["disruptions"], state["imports"]) for state in (before, after)]
-    report[exposure.EXPOSURE_VIEW] = exposure_changes(*pairs)
+    bulletins = (before["disruptions"], after["disruptions"])
+    report[exposure.EXPOSURE_VIEW] = exposure_changes(bulletins, before["imports"], arrived.get("imports"))
 
     for source, name, tokens in (
         ("imports", keywords.IMPORT_CATALOG, keywords.import_keywords),
