@@ -9,19 +9,28 @@ costs one row per task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.casts import parse_iso_date
 from ..functions.text import punctuation_tokens, space_tokens
+from ..operators.lineage import stored
 from ..operators.ordinal import with_ordinal
 from ..sources import catalog, store
 from ..sources.tables import SUPPLIER_COLUMNS, read_source, snake_case
-from .exposure import ANCHOR_DATE, dated_events, dated_exposure, exposed_shipments
+from .exposure import ANCHOR_DATE, ARRIVAL_DAY, dated_events, event_days, exposed_shipments
 
 IMPORT_KEY_COLUMNS = ("run_date", "master_bill_of_lading_number", "house_bill_of_lading_number")
 IMPORT_CATALOG = "imports_product_catalog"
 SUPPLIER_CATALOG = "supplier_product_catalog"
 
+# Bits of company tokens that a task spreads out and adds up at a time.
+COUNTED_BITS = 1 << 22
+
 
 def supplier_columns_renamed(suppliers: DataFrame) -> DataFrame:
     """The 19 supplier catalog columns under lower snake-case names
@@ -171,6 +180,53 @@ def supplier_search(suppliers: DataFrame, phrase: str) -> DataFrame:
     )
 
 
+def company_dates(date_tokens: DataFrame, company_tokens: DataFrame, size: int) -> DataFrame:
+    """``(company_id, bits)``: per company and token that any date has, the dates
+    that have it, one bit for each of ``size`` dates."""
+    bits = F.bitmap_construct_agg("number")
+    token_dates = date_tokens.groupBy("token").agg(F.substr(bits, F.lit(1), F.lit((size + 7) // 8)).alias("bits"))
+    return company_tokens.join(token_dates, "token").select("company_id", "bits")
+
+
+def _best_companies(size: int, top: int):
+    """Adds up sorted ``(company_id, bits)`` rows by company, and returns the ``top``
+    companies of every date as ``(number, company_id, shared_tokens)``."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most, who = np.zeros((0, size), np.int64), np.zeros((0, size), object)
+        last, shared = np.zeros(0, object), np.zeros((0, size), np.int64)
+
+        def rank(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            # Companies come in order, so of equals the first one stays ahead.
+            counts = np.vstack([most, counts])
+            ids = np.vstack([who, np.broadcast_to(ids[:, None], (len(ids), size))])
+            order = np.argsort(-counts, axis=0, kind="stable")[:top]
+            return np.take_along_axis(counts, order, 0), np.take_along_axis(ids, order, 0)
+
+        step = max(1, COUNTED_BITS // max(size, 1))
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                ids = part.column(0).to_numpy(zero_copy_only=False)
+                bits = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint8).reshape(len(ids), -1)
+                bits = np.unpackbits(bits, axis=1, count=size, bitorder="little")
+                starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+                ids, counts = ids[starts], np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
+                if len(last) and last[0] == ids[0]:
+                    counts[0] += shared[0]
+                elif len(last):
+                    ids, counts = np.append(last, ids), np.vstack([shared, counts])
+                # The last company may go on in the next rows.
+                last, shared = ids[-1:], counts[-1:]
+                most, who = rank(ids[:-1], counts[:-1])
+        most, who = rank(last, shared)
+        place, number = np.nonzero(most)
+        columns = [pa.array(number, pa.int64()), pa.array(who[place, number], pa.string()), pa.array(most[place, number])]
+        yield pa.RecordBatch.from_arrays(columns, ["number", "company_id", "shared_tokens"])
+
+    return best
+
+
 def alternative_suppliers(
     events: DataFrame, imports: DataFrame, supplier_catalog: DataFrame, top: int = 5
 ) -> DataFrame:
@@ -179,32 +235,33 @@ def alternative_suppliers(
 
     Events with the same anchor date share their shipments, so companies are
     ranked once per date and ``events`` (see :func:`.exposure.dated_events`)
-    take the ranking of theirs. Both sides are reduced to distinct (owner,
-    token) first; the ranking uses ``row_number() <= top``, which Spark limits
-    within each task before the shuffle.
+    take the ranking of theirs. Nearly every company shares a token with nearly
+    every date, so no such pairs are formed: a company's tokens carry their dates as
+    bits, and a task adds them up company by company, keeping the best of each date.
+    The bits of a token have room for 32,768 different dates.
     """
-    date_tokens = (
-        dated_exposure(events, imports)
-        .select(ANCHOR_DATE, F.explode(space_tokens("product_keywords")).alias("token"))
+    dates = events.select(ANCHOR_DATE).distinct()
+    dates = stored(dates.withColumn("number", F.row_number().over(Window.orderBy(ANCHOR_DATE)).cast("long") - 1))
+    size = dates.count()
+    day = parse_iso_date("estimated_arrival_date").alias(ARRIVAL_DAY)
+    day_tokens = (
+        exposed_shipments(events, imports)
+        .select(day, F.explode(space_tokens("product_keywords")).alias("token"))
         .where(F.col("token") != "")
         .distinct()
     )
+    date_tokens = event_days(dates).join(day_tokens, ARRIVAL_DAY).select("number", "token")
     company_tokens = (
         supplier_catalog.where(F.col("company_id").isNotNull() & (F.col("product_keywords") != ""))
         .select("company_id", F.col("product_keywords").alias("token"))
         .distinct()
     )
-    shared = (
-        date_tokens.join(company_tokens, "token", "inner")
-        .groupBy(ANCHOR_DATE, "company_id")
-        .agg(F.count(F.lit(1)).alias("shared_tokens"))
-    )
-    ranking = Window.partitionBy(ANCHOR_DATE).orderBy(
-        F.col("shared_tokens").desc(), F.col("company_id").asc()
-    )
+    by_company = company_dates(date_tokens, company_tokens, size).repartition("company_id").sortWithinPartitions("company_id")
+    shared = by_company.mapInArrow(_best_companies(size, top), "number long, company_id string, shared_tokens long")
+    ranking = Window.partitionBy("number").orderBy(F.col("shared_tokens").desc(), F.col("company_id").asc())
     ranked = shared.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= top)
     return (
-        events.join(ranked, ANCHOR_DATE)
+        events.join(dates.join(ranked, "number"), ANCHOR_DATE)
         .select("event_id", "company_id", "shared_tokens", F.col("rank").cast("int"))
     )
 
