@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tradeflow.llm import phrases
@@ -86,3 +87,12 @@ def test_job_ranks_every_language(spark, odd):
         found.sort(key=lambda r: (-r[6], -r[2], r[1].encode()))
         want += [(lang, i, *r[1:]) for i, r in enumerate(found[:50], 1)]
     assert sorted(map(tuple, phrases.document_phrases_job(spark, odd, limit=50).collect())) == sorted(want)
+
+
+def test_long_phrases_only_grow_from_frequent_ones():
+    """Five words whose pairs are all frequent, but of three words only two phrases."""
+    text = np.array([0, 1, 2, 3, 4, 0, 5, 1, 2, 3, 0, 2, 3, 4, 5, 0], np.int32)
+    frequent = phrases.occurrences(text, np.array([[1, 2, 3], [2, 3, 4]]))
+    assert np.flatnonzero(frequent).tolist() == [1, 2, 7, 11]
+    assert phrases.frequent_stretches(text, frequent, 3).tolist() == [0, 1, 2, 3, 4, 0]
+    assert phrases.frequent_stretches(text, frequent[:0], 3).tolist() == [0]

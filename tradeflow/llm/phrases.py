@@ -1,18 +1,19 @@
 """Mining phrases whose words stand together more often than by chance.
 
 A phrase is only as frequent as its rarest part. So words are summed over the
-corpus first, then pairs of frequent words. What is left of a shard of texts, the
-stretches in which every pair is frequent, goes into an FM-index: the words that
-stand before all suffixes, with the suffixes in order (the Burrows-Wheeler
-transform), and the same for the texts read backwards. A phrase is a range in
-both orders; the words beside it give every phrase that is one word longer at
-either end, with its count. Counts are summed over all shards.
+corpus first, then pairs of frequent words, then phrases of three words in which
+both pairs are frequent, and so on, one word more each time.
+What is left of a shard of texts for phrases of three words and more goes into an
+FM-index: the words that stand before all suffixes, with the suffixes in order
+(the Burrows-Wheeler transform), and the same for the texts read backwards. A
+phrase is a range in both orders; the words beside it give every phrase that is
+one word longer at either end, with its count. Counts are summed over all shards.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -112,16 +113,33 @@ class PhraseIndex:
             yield phrase, times
 
 
-def frequent_stretches(text: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """What is left of ``text`` for phrases of three words and more. ``joined``
-    tells for every word but the last whether it and the next are a frequent pair."""
-    linked = np.concatenate([[False, False], joined, [False, False]])
-    middle = linked[1:-2] & linked[2:-1]
-    around = np.concatenate([[False], middle, [False]])
-    kept = np.flatnonzero(around[:-2] | middle | around[2:])
-    breaks = np.append(True, (kept[1:] != kept[:-1] + 1) | ~joined[kept[1:] - 1])[: len(kept)]
-    out = np.zeros(len(kept) + int(breaks.sum()) + 1, np.int32)
-    out[np.arange(len(kept)) + np.cumsum(breaks)] = text[kept]
+def occurrences(text: np.ndarray, phrases: np.ndarray) -> np.ndarray:
+    """At which words of ``text`` one of ``phrases`` begins. A phrase is a row of
+    word numbers; all have the same length."""
+    length = phrases.shape[1]
+    if not len(phrases) or len(text) < length:
+        return np.zeros(max(len(text) - length + 1, 0), bool)
+    size = int(max(text.max(), phrases.max())) + 1
+    at, wanted = text.astype(np.int64), phrases[:, 0]
+    for i in range(1, length):
+        known, wanted = np.unique(wanted * size + phrases[:, i], return_inverse=True)
+        at = at[:-1] * size + text[i:]
+        place = np.minimum(np.searchsorted(known, at), len(known) - 1)
+        at = np.where(known[place] == at, place, len(known))
+    return at < len(known)
+
+
+def frequent_stretches(text: np.ndarray, frequent: np.ndarray, words: int) -> np.ndarray:
+    """What is left of ``text`` for phrases of more than ``words`` words, each
+    stretch between zeros. ``frequent`` tells where a frequent phrase of ``words``
+    words begins. Neighbouring stretches may both hold the words where they meet,
+    but no phrase of more than ``words`` words twice."""
+    longer = np.concatenate([[False], frequent[:-1] & frequent[1:], [False]])
+    first, last = np.flatnonzero(longer[1:] & ~longer[:-1]), np.flatnonzero(longer[:-1] & ~longer[1:])
+    lengths = last - first + words
+    at = ranges(first, lengths)
+    out = np.zeros(len(at) + len(first) + 1, np.int32)
+    out[np.arange(len(at)) + np.repeat(np.arange(1, len(first) + 1), lengths)] = text[at]
     return out
 
 
@@ -207,6 +225,52 @@ def _count_pairs(shard: pa.Table, frequent: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c) for c in columns], ["shard", "w0", "w1", "n"])
 
 
+def _own_numbers(ids: np.ndarray, frequent: pa.Table, words: int) -> np.ndarray:
+    """Phrases of ``words`` words, given in corpus-wide numbers, in those of a shard."""
+    order = np.argsort(ids)
+    return np.stack([order[np.searchsorted(ids, _numbers(frequent, f"w{i}"), sorter=order)] for i in range(words)], axis=1)
+
+
+def _left(shard: pa.Table, text: np.ndarray, ids: np.ndarray, frequent: pa.Table, words: int) -> pa.Table:
+    """What a shard keeps for phrases of more than ``words`` words, of which it has
+    the ``frequent`` ones."""
+    begins = occurrences(text, _own_numbers(ids, frequent, words))
+    used, text = np.unique(frequent_stretches(text, begins, words), return_inverse=True)
+    left = pa.array([packed(text=text.astype(np.int32), ids=ids[used])], pa.binary())
+    return pa.Table.from_arrays([shard.column("shard"), left], ["shard", "text"])
+
+
+def _pairs_left(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+    """The shard's stretches of frequent pairs. ``frequent`` has its words (``at``)
+    and pairs (``w0``, ``w1``)."""
+    alone = frequent.column("at").is_valid()
+    text, ids = _words_left(shard, frequent.filter(alone))
+    return _left(shard, text, ids, frequent.filter(pa.compute.invert(alone)), 2)
+
+
+def _narrower(words: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Leaves of a shard what its frequent phrases of ``words`` words allow."""
+
+    def narrowed(shard: pa.Table, frequent: pa.Table) -> pa.Table:
+        return _left(shard, *unpacked(shard.column("text")[0].as_py()), frequent, words)
+
+    return narrowed
+
+
+def _list_phrases(left: DataFrame, words: int) -> DataFrame:
+    """All phrases of ``words`` words in what is left of the shards, with counts."""
+    names = ["shard", *(f"w{i}" for i in range(words)), "n"]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, kept in zip(*(c.to_pylist() for c in batch.columns)):
+                text, ids = unpacked(kept)
+                *_, (phrase, times) = PhraseIndex(text, words - 1).phrases(words)
+                yield pa.RecordBatch.from_arrays([pa.repeat(shard, len(times)), *map(pa.array, ids[phrase].T), pa.array(times)], names)
+
+    return left.mapInArrow(listed, ", ".join(f"{name} long" for name in names))
+
+
 def count_phrases(
     documents: DataFrame, most_words: int = 5, least: int = 100, language: str = "lang", text: str = "text"
 ) -> tuple[DataFrame, DataFrame]:
@@ -230,30 +294,18 @@ def count_phrases(
     wanted = entries.select(F.col("shard").alias("of"), "at", "id")
     pairs = plain.cogroup(wanted.groupBy("of")).applyInArrow(_count_pairs, "shard long, w0 long, w1 long, n long")
     pairs = _frequent(pairs, ["w0", "w1"], F.col("shard"), least)
-    names = [f"w{i}" for i in range(most_words)]
-
-    def grow(shard: pa.Table, frequent: pa.Table) -> pa.Table:
-        """``frequent`` has the shard's words (``at``) and pairs (``w0``, ``w1``)."""
-        alone = frequent.column("at").is_valid()
-        text, ids = _words_left(shard, frequent.filter(alone))
-        both = frequent.filter(pa.compute.invert(alone))
-        order = np.argsort(ids)
-        left, right = (order[np.searchsorted(ids, _numbers(both, w), sorter=order)] for w in ("w0", "w1"))
-        joined = np.isin(_pair_keys(text, len(ids)), left * len(ids) + right)
-        index = PhraseIndex(frequent_stretches(text, joined), most_words - 1)
-        rows, counts = [np.zeros((0, most_words), np.int64)], [np.zeros(0, np.int64)]
-        for phrase, times in index.phrases(most_words):
-            if phrase.shape[1] > 2:
-                rows.append(np.pad(ids[phrase], ((0, 0), (0, most_words - phrase.shape[1]))))
-                counts.append(times)
-        return pa.Table.from_arrays([*map(pa.array, np.vstack(rows).T), pa.array(np.concatenate(counts))], [*names, "n"])
-
     found = pairs.where("first").select(F.array("w0", "w1").alias("ids"), "n")
-    if most_words > 2:
-        wanted = wanted.unionByName(pairs.select(F.col("shard").alias("of"), "w0", "w1"), allowMissingColumns=True)
-        longer = plain.cogroup(wanted.groupBy("of")).applyInArrow(grow, ", ".join(f"{w} long" for w in names) + ", n long")
-        longer = longer.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        found = found.unionByName(longer.select(F.filter(F.array(*names), lambda w: w > 0).alias("ids"), "n"))
+    for size in range(3, most_words + 1):
+        if size == 3:
+            wanted = wanted.unionByName(pairs.select(F.col("shard").alias("of"), "w0", "w1"), allowMissingColumns=True)
+            left = plain.cogroup(wanted.groupBy("of")).applyInArrow(_pairs_left, "shard long, text binary")
+        else:
+            wanted = longer.select(F.col("shard").alias("of"), *names)
+            left = left.groupBy("shard").cogroup(wanted.groupBy("of")).applyInArrow(_narrower(size - 1), "shard long, text binary")
+        left = stored(left, rows_in_group=1)
+        names = [f"w{i}" for i in range(size)]
+        longer = _frequent(_list_phrases(left, size), names, F.col("shard"), least)
+        found = found.unionByName(longer.where("first").select(F.array(*names).alias("ids"), "n"))
     spelled = found.select("ids", "n", F.posexplode("ids").alias("place", "id")).join(words.drop("n"), "id")
     spelled = spelled.groupBy("ids", "n").agg(
         F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("place", "phrase"))).alias("words")
